@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "isoformat") and not isinstance(v, str):
@@ -39,7 +39,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x) if not isinstance(x, tuple) else (False, "t", x) for x in row)
+    return tuple((x is None, str(type(x)), round(x, 4) if isinstance(x, float) else x)
+                 if not isinstance(x, tuple) else (False, "t", x) for x in row)
 
 
 def _close(a, b, rel=1e-9, abs_tol=1e-6):
@@ -50,7 +51,7 @@ def _close(a, b, rel=1e-9, abs_tol=1e-6):
     return a == b
 
 
-def assert_same_rows(spark_df, root: str, sql: str, rel: float = 1e-9, abs_tol: float = 1e-6):
+def assert_same_rows(spark_df, root: str, sql: str, rel: float = 1e-9, abs_tol: float = 1e-7):
     """Same column names and the same multiset of rows (floats compared with a tolerance)."""
     s_cols = spark_df.columns
     s_rows = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
