@@ -12,8 +12,11 @@ both dates read as ``MM/DD/YYYY hh:mm:ss AM`` (or PM), and the key fields
 (dr_no, date_rptd, date_occ, area, crm_cd) are present.  An empty field is
 NULL; text fields keep their white space.
 
-Parsing runs JVM-side with ``from_csv`` and regular expressions, record by
-record, so it needs no shuffle and splits across tasks like any scan.
+Parsing runs JVM-side with regular expressions, record by record, so it
+needs no shuffle and splits across tasks like any scan.  A field is either
+a double-quoted run (doubled quotes inside) or a run without commas; the
+possessive quantifiers never backtrack, so long fields cannot exhaust the
+regex engine's stack.
 """
 
 from __future__ import annotations
@@ -27,21 +30,22 @@ from citybeat.sources.tables import REPORT_COLUMNS, REPORT_NAMES
 
 EXPECTED_HEADER = ",".join(REPORT_NAMES)
 REQUIRED_FIELDS = ["dr_no", "date_rptd", "date_occ", "area", "crm_cd"]
-CSV_RECORD_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_field_count_error",
-    "escape": '"',
-    "quote": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-_RAW_SCHEMA = ", ".join([f"`{n}` string" for n in REPORT_NAMES] + ["_field_count_error string"])
+# One CSV field after the start of the record or a comma: quoted, or free of commas.
+_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 REJECT_REASONS = ("empty", "unbalanced_quote", "field_count", "bad_value")
 
 
+def _unquote(field: Column) -> Column:
+    """Text of one raw field: quotes removed, doubled quotes undone, empty as NULL."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+    text = F.when(quoted, inner).otherwise(field)
+    return F.when(text != "", text)
+
+
 def _typed_field(name: str, dtype: T.DataType, raw: Column) -> tuple[Column, Column]:
     """(typed value, field is acceptable) for one raw text field."""
     if isinstance(dtype, (T.IntegerType, T.LongType)):
@@ -63,33 +67,42 @@ def parse_export_records(records: DataFrame) -> DataFrame:
     reason`` (NULL for valid data records and headers), ``is_valid`` and the
     27 report columns typed as in the archive (dates still text), filled only
     for valid records.
+
+    The work is staged in projections (fields, texts, typed values, checks)
+    so every expression is evaluated once per record and each stage stays
+    small enough for whole-stage code generation.
     """
     rec = F.col("record")
-    parsed = records.withColumn("_p", F.from_csv(rec, _RAW_SCHEMA, CSV_RECORD_OPTIONS))
-    typed, checks = [], []
-    for name, dtype in REPORT_COLUMNS:
-        value, ok = _typed_field(name, dtype, F.col(f"_p.`{name}`"))
-        typed.append((name, value))
-        checks.append(ok)
+    base = ["file_name", "record_no", "arrived_at", "record"]
+    fields = records.select(*base, F.regexp_extract_all(rec, F.lit(_FIELD), 1).alias("_f"))
+    texts = fields.select(*base, F.size("_f").alias("_n"), F.transform("_f", _unquote).alias("_t"))
+    typed_cols, ok_cols = [], []
+    for i, (name, dtype) in enumerate(REPORT_COLUMNS):
+        value, ok = _typed_field(name, dtype, F.get("_t", i))
+        typed_cols.append(value.alias(name))
+        ok_cols.append(ok.alias(f"_ok_{i}"))
+    typed = texts.select(*base, "_n", *typed_cols, *ok_cols)
     values_ok = F.lit(True)
-    for ok in checks:
-        values_ok = values_ok & ok
+    for i in range(len(REPORT_COLUMNS)):
+        values_ok = values_ok & F.col(f"_ok_{i}")
     for name in REQUIRED_FIELDS:
-        values_ok = values_ok & dict(typed)[name].isNotNull()
+        values_ok = values_ok & F.col(name).isNotNull()
     is_header = F.col("record_no") == 1
+    quotes = F.length(rec) - F.length(F.regexp_replace(rec, '"', ""))
     reason = (F.when(is_header, F.lit(None).cast("string"))
               .when(rec.rlike(r"^\s*$"), F.lit("empty"))
-              .when((F.length(rec) - F.length(F.regexp_replace(rec, '"', ""))) % 2 == 1,
-                    F.lit("unbalanced_quote"))
-              .when(F.col("_p._field_count_error").isNotNull(), F.lit("field_count"))
+              .when(quotes % 2 == 1, F.lit("unbalanced_quote"))
+              .when(F.col("_n") != len(REPORT_COLUMNS), F.lit("field_count"))
               .when(~values_ok, F.lit("bad_value")))
-    out = (parsed
-           .withColumn("is_header", is_header)
-           .withColumn("reason", reason)
-           .withColumn("is_valid", ~F.col("is_header") & F.col("reason").isNull()))
-    return out.select(
-        "file_name", "record_no", "arrived_at", "record", "is_header", "reason", "is_valid",
-        *[F.when(F.col("is_valid"), v).alias(n) for n, v in typed])
+    # The outcome leaves through a one-row ``inline`` (a Generate node).  A
+    # filter on the outcome cannot be pushed below a Generate, so callers that
+    # keep only valid records filter here instead of having Catalyst inline
+    # the whole parse into the filter condition once per referenced field.
+    outcome = F.struct(*[F.col(n) for n in REPORT_NAMES], is_header.alias("is_header"), reason.alias("reason"))
+    checked = typed.select(*base, F.inline(F.array(outcome)))
+    out = checked.withColumn("is_valid", ~F.col("is_header") & F.col("reason").isNull())
+    return out.select(*base, "is_header", "reason", "is_valid",
+                      *[F.when(F.col("is_valid"), F.col(n)).alias(n) for n in REPORT_NAMES])
 
 
 def valid_records(records: DataFrame) -> DataFrame:

@@ -1,0 +1 @@
+"""Structured Streaming jobs over export files as they land."""
