@@ -158,7 +158,9 @@ def geodesic(lat1, lon1, lat2, lon2) -> Column:
     ``status`` is ``ok``, ``invalid`` (a coordinate NULL, NaN or out of range)
     or ``not_converged``; the distance is NULL unless the status is ``ok``.
     """
-    return _geodesic_udf(_col(lat1), _col(lon1), _col(lat2), _col(lon2))
+    # Non-deterministic only in the optimizer's eyes: it keeps Catalyst from
+    # copying the UDF into pushed-down predicates and running it twice per row.
+    return _geodesic_udf.asNondeterministic()(_col(lat1), _col(lon1), _col(lat2), _col(lon2))
 
 
 def geodesic_m(lat1, lon1, lat2, lon2) -> Column:

@@ -7,9 +7,10 @@ distances to all sites locally: no join, no shuffle of the point table and
 no row per (point, site) pair.
 
 The array has to fit comfortably in a task, so the number of sites is
-checked first; above ``max_sites`` the job stops with a clear error instead
-of silently degrading.  Police stations are a fixed dimension table (one
-row per station), far below the bound.
+checked first; above ``max_sites`` the ``add_*`` functions switch to the
+exact grid search of ``citybeat.operators.nearest_grid``, which never
+ships the whole site table.  Police stations are a fixed dimension table
+(one row per station), far below the bound.
 
 Ties in distance go to the smaller site id: candidates are compared as
 ``(distance, site_id)`` structs.
@@ -17,6 +18,8 @@ Ties in distance go to the smaller site id: candidates are compared as
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,6 +29,13 @@ from pyspark.sql import types as T
 from citybeat.functions.geo import great_circle_m, valid_position, vincenty_inverse
 
 MAX_SITES = 50_000
+
+
+@dataclass(frozen=True)
+class SiteList:
+    """The site array column (a scalar subquery) and its checked length."""
+    col: Column
+    size: int
 # The ellipsoidal and spherical distances differ by less than 0.6% anywhere
 # on Earth, so a site whose great-circle distance exceeds the smallest one
 # by more than 2% can never be the geodesic nearest.
@@ -34,34 +44,41 @@ GEODESIC_PRUNE_SLACK_M = 1.0
 
 
 def site_array(sites: DataFrame, id_col: str = "station_id", lat_col: str = "y", lon_col: str = "x",
-               max_sites: int = MAX_SITES) -> Column:
+               max_sites: int = MAX_SITES) -> SiteList:
     """All sites with a usable position as one array column, checked for size."""
     usable = sites.where(valid_position(lat_col, lon_col))
     n = usable.count()
     if n > max_sites:
         raise ValueError(f"{n} sites exceed the per-task site list bound of {max_sites}; "
                          "split the site table by region before assigning nearest sites")
-    return usable.select(F.array_sort(F.collect_list(F.struct(
+    col = usable.select(F.array_sort(F.collect_list(F.struct(
         F.col(id_col).alias("id"), F.col(lat_col).cast("double").alias("lat"),
         F.col(lon_col).cast("double").alias("lon"))))).scalar()
+    return SiteList(col, n)
 
 
-def _ranked_candidates(lat: Column, lon: Column, sites: Column) -> Column:
-    """Array of ``(distance_m, id)`` for every site, unsorted."""
-    return F.transform(sites, lambda s: F.struct(
-        great_circle_m(lat, lon, s["lat"], s["lon"]).alias("distance_m"), s["id"].alias("id")))
+def _candidate(lat: Column, lon: Column, s: Column, with_position: bool) -> Column:
+    fields = [great_circle_m(lat, lon, s["lat"], s["lon"]).alias("distance_m"), s["id"].alias("id")]
+    if with_position:
+        fields += [s["lat"].alias("lat"), s["lon"].alias("lon")]
+    return F.struct(*fields)
 
 
-def _attach(points: DataFrame, sites_col: Column) -> tuple[DataFrame, Column]:
+def _ranked_candidates(lat: Column, lon: Column, sites: Column, size: int, with_position: bool = False) -> Column:
+    """Array of ``(distance_m, id[, lat, lon])`` for every site, in site-id order."""
+    return F.transform(sites, lambda s: _candidate(lat, lon, s, with_position))
+
+
+def _attach(points: DataFrame, sites: SiteList) -> tuple[DataFrame, Column]:
     """Projects the site list into a column; lambdas may reference columns, not subqueries."""
-    return points.withColumn("_sites", sites_col), F.col("_sites")
+    return points.withColumn("_sites", sites.col), F.col("_sites")
 
 
-def with_nearest_site(points: DataFrame, sites_col: Column, lat: str = "lat", lon: str = "lon",
+def with_nearest_site(points: DataFrame, sites: SiteList, lat: str = "lat", lon: str = "lon",
                       id_out: str = "nearest_station_id", dist_out: str = "distance_m") -> DataFrame:
     """Adds the nearest site id and its great-circle distance; NULL for invalid positions."""
-    points, sites_col = _attach(points, sites_col)
-    best = F.array_min(_ranked_candidates(F.col(lat), F.col(lon), sites_col))
+    points, sites_col = _attach(points, sites)
+    best = F.array_min(_ranked_candidates(F.col(lat), F.col(lon), sites_col, sites.size))
     ok = valid_position(lat, lon)
     return (points.withColumn("_best", F.when(ok, best)).drop("_sites")
             .withColumn(id_out, F.col("_best.id"))
@@ -69,19 +86,19 @@ def with_nearest_site(points: DataFrame, sites_col: Column, lat: str = "lat", lo
             .drop("_best"))
 
 
-def with_k_nearest_sites(points: DataFrame, sites_col: Column, k: int, lat: str = "lat", lon: str = "lon",
+def with_k_nearest_sites(points: DataFrame, sites: SiteList, k: int, lat: str = "lat", lon: str = "lon",
                          out: str = "nearest") -> DataFrame:
     """Adds an array of the k nearest ``(distance_m, id)``, closest first."""
-    points, sites_col = _attach(points, sites_col)
-    ranked = F.slice(F.array_sort(_ranked_candidates(F.col(lat), F.col(lon), sites_col)), 1, k)
+    points, sites_col = _attach(points, sites)
+    ranked = F.slice(F.sort_array(_ranked_candidates(F.col(lat), F.col(lon), sites_col, sites.size)), 1, k)
     return points.withColumn(out, F.when(valid_position(lat, lon), ranked)).drop("_sites")
 
 
-def with_sites_within(points: DataFrame, sites_col: Column, radius_m: float, lat: str = "lat",
+def with_sites_within(points: DataFrame, sites: SiteList, radius_m: float, lat: str = "lat",
                       lon: str = "lon", out: str = "near_sites") -> DataFrame:
     """Adds the ``(distance_m, id)`` of every site within ``radius_m``."""
-    points, sites_col = _attach(points, sites_col)
-    within = F.filter(_ranked_candidates(F.col(lat), F.col(lon), sites_col),
+    points, sites_col = _attach(points, sites)
+    within = F.filter(_ranked_candidates(F.col(lat), F.col(lon), sites_col, sites.size),
                       lambda c: c["distance_m"] <= radius_m)
     return points.withColumn(out, F.when(valid_position(lat, lon), within)).drop("_sites")
 
@@ -117,27 +134,63 @@ def _nearest_geodesic_udf(lat: pd.Series, lon: pd.Series, cand_id: pd.Series, ca
     return res
 
 
-def with_nearest_site_geodesic(points: DataFrame, sites_col: Column, lat: str = "lat", lon: str = "lon",
+def with_nearest_site_geodesic(points: DataFrame, sites: SiteList, lat: str = "lat", lon: str = "lon",
                                id_out: str = "nearest_station_id", dist_out: str = "distance_m") -> DataFrame:
     """Adds the geodesic-nearest site and its WGS-84 distance in metres.
 
     Great-circle distances to all sites are computed JVM-side; only sites
     within ``GEODESIC_PRUNE_FACTOR`` of the smallest one (usually one or two)
     are passed to the vectorised Vincenty UDF, which picks the closest.
+    Candidates and their bound are projected into columns first, so the
+    pruning lambda compares against a value instead of recomputing it.
     """
-    points, sites_col = _attach(points, sites_col)
-    cands = _ranked_candidates(F.col(lat), F.col(lon), sites_col)
-    best = F.array_min(cands)["distance_m"]
-    bound = best * GEODESIC_PRUNE_FACTOR + GEODESIC_PRUNE_SLACK_M
-    pruned = F.filter(F.transform(cands, lambda c, i: F.struct(c["distance_m"].alias("d"), sites_col[i].alias("s"))),
-                      lambda c: c["d"] <= bound)
+    points, sites_col = _attach(points, sites)
+    la, lo = F.col(lat), F.col(lon)
+    cands = _ranked_candidates(la, lo, sites_col, sites.size, with_position=True)
     ok = valid_position(lat, lon)
-    nearest = _nearest_geodesic_udf(F.col(lat), F.col(lon),
-                                    F.transform("_cands", lambda c: c["s"]["id"]),
-                                    F.transform("_cands", lambda c: c["s"]["lat"]),
-                                    F.transform("_cands", lambda c: c["s"]["lon"]))
-    return (points.withColumn("_cands", F.when(ok, pruned))
-            .withColumn("_best", F.when(ok, nearest))
+    staged = (points.withColumn("_all", F.when(ok, cands)).drop("_sites")
+              .withColumn("_bound", F.array_min("_all")["distance_m"] * GEODESIC_PRUNE_FACTOR
+                          + GEODESIC_PRUNE_SLACK_M)
+              .withColumn("_cands", F.filter("_all", lambda c: c["distance_m"] <= F.col("_bound")))
+              .drop("_all", "_bound"))
+    # Marked non-deterministic so Catalyst never copies the UDF into a pushed-down
+    # predicate (for example the not-null filter it infers for a later join),
+    # which would run Vincenty twice per row.
+    nearest = _nearest_geodesic_udf.asNondeterministic()(la, lo, F.col("_cands.id"), F.col("_cands.lat"),
+                                                          F.col("_cands.lon"))
+    return (staged.withColumn("_best", F.when(ok, nearest))
             .withColumn(id_out, F.col("_best.id"))
             .withColumn(dist_out, F.col("_best.distance_m"))
-            .drop("_cands", "_best", "_sites"))
+            .drop("_cands", "_best"))
+
+
+def _usable_count(sites: DataFrame, lat_col: str, lon_col: str) -> int:
+    return sites.where(valid_position(lat_col, lon_col)).count()
+
+
+def add_nearest_site(points: DataFrame, sites: DataFrame, keys: list[str], lat: str = "lat", lon: str = "lon",
+                     id_col: str = "station_id", site_lat: str = "y", site_lon: str = "x",
+                     id_out: str = "nearest_station_id", dist_out: str = "distance_m",
+                     max_sites: int = MAX_SITES) -> DataFrame:
+    """Nearest site by great-circle distance, choosing the method by the size of the site table.
+
+    ``keys`` identify a point row (used only by the grid search).
+    """
+    from citybeat.operators.nearest_grid import nearest_by_grid
+    if _usable_count(sites, site_lat, site_lon) <= max_sites:
+        return with_nearest_site(points, site_array(sites, id_col, site_lat, site_lon, max_sites), lat, lon,
+                                 id_out, dist_out)
+    return nearest_by_grid(points, keys, sites, lat=lat, lon=lon, id_col=id_col, site_lat=site_lat,
+                           site_lon=site_lon, id_out=id_out, dist_out=dist_out)
+
+
+def add_k_nearest_sites(points: DataFrame, sites: DataFrame, keys: list[str], k: int, lat: str = "lat",
+                        lon: str = "lon", id_col: str = "station_id", site_lat: str = "y", site_lon: str = "x",
+                        out: str = "nearest", max_sites: int = MAX_SITES) -> DataFrame:
+    """The k nearest sites as ``(distance_m, id)``, choosing the method by the size of the site table."""
+    from citybeat.operators.nearest_grid import k_nearest_by_grid
+    if _usable_count(sites, site_lat, site_lon) <= max_sites:
+        return with_k_nearest_sites(points, site_array(sites, id_col, site_lat, site_lon, max_sites), k, lat, lon,
+                                    out)
+    return k_nearest_by_grid(points, keys, sites, k, lat=lat, lon=lon, id_col=id_col, site_lat=site_lat,
+                             site_lon=site_lon, out=out)

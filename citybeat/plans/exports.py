@@ -121,7 +121,8 @@ def correction_impact_summary(spark: SparkSession, root: str) -> DataFrame:
         F.collect_set("status").alias("statuses"))
     df = valid.join(archive, "dr_no", "left")
     is_corr = F.col("statuses").isNotNull()
-    moved = F.coalesce(~((F.col("lat") == 0.0) & (F.col("lon") == 0.0)), F.lit(False))
+    moved = (F.col("lat").isNotNull() & F.col("lon").isNotNull()
+             & ~((F.col("lat") == 0.0) & (F.col("lon") == 0.0)))
     position_fix = is_corr & F.coalesce(F.col("all_zero"), F.lit(False)) & moved
     status_change = is_corr & ~position_fix & ~F.coalesce(F.array_contains("statuses", F.col("status")), F.lit(False))
     other = is_corr & ~position_fix & ~status_change

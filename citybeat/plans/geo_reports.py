@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citybeat.functions.dates import leading_date
 from citybeat.functions.geo import geodesic, geodesic_m, great_circle_m, valid_position
-from citybeat.operators.nearest import (site_array, with_k_nearest_sites, with_nearest_site,
+from citybeat.operators.nearest import (add_k_nearest_sites, add_nearest_site, site_array,
                                         with_nearest_site_geodesic, with_sites_within)
 from citybeat.plans.common import SQL_OCC_DATE, SQL_VALID_POS, sql_haversine
 from citybeat.plans.zips import SQL_ZIP5, normalized_lookup, parsed_income
@@ -81,7 +81,7 @@ FROM d GROUP BY station_id
 def nearest_station(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct report position with its nearest station (great circle)."""
     units = crime_reports(spark, root).select("dr_no", "lat", "lon").distinct()
-    return with_nearest_site(units, site_array(police_stations(spark, root)))
+    return add_nearest_site(units, police_stations(spark, root), ["dr_no", "lat", "lon"])
 
 
 def _sql_nearest(units: str, cols: str) -> str:
@@ -103,8 +103,11 @@ def nearest_station_k3(spark: SparkSession, root: str) -> DataFrame:
     """The three nearest stations of each valid report position, closest first."""
     units = (crime_reports(spark, root).select("dr_no", "lat", "lon").distinct()
              .where(valid_position("lat", "lon")))
-    ranked = with_k_nearest_sites(units, site_array(police_stations(spark, root)), 3)
-    return (ranked.select("dr_no", "lat", "lon", F.posexplode("nearest").alias("pos", "c"))
+    ranked = add_k_nearest_sites(units, police_stations(spark, root), ["dr_no", "lat", "lon"], 3)
+    # posexplode_outer plus a filter on its output: a plain posexplode makes
+    # Catalyst infer a non-empty filter that re-evaluates the distance array.
+    return (ranked.select("dr_no", "lat", "lon", F.posexplode_outer("nearest").alias("pos", "c"))
+            .where(F.col("pos").isNotNull())
             .select("dr_no", "lat", "lon", (F.col("pos") + 1).cast("int").alias("rank"),
                     F.col("c.id").alias("station_id"), F.col("c.distance_m").alias("distance_m")))
 
@@ -135,7 +138,7 @@ def handling_vs_nearest_mismatch(spark: SparkSession, root: str) -> DataFrame:
     units = crime_reports(spark, root).select("dr_no", "area", "lat", "lon").distinct().where(
         valid_position("lat", "lon"))
     handled = units.join(st.select(F.col("prec").alias("area")).distinct(), "area", "left_semi")
-    near = with_nearest_site(handled, site_array(st))
+    near = add_nearest_site(handled, st, ["dr_no", "area", "lat", "lon"])
     near = near.join(st.select(F.col("station_id").alias("nearest_station_id"), F.col("prec").alias("near_prec")),
                      "nearest_station_id", "left")
     return (near.groupBy("area").agg(
@@ -158,11 +161,13 @@ def reports_within_radius_of_station(spark: SparkSession, root: str) -> DataFram
     st = police_stations(spark, root)
     units = crime_reports(spark, root).select("dr_no", "lat", "lon").where(valid_position("lat", "lon"))
     near = with_sites_within(units, site_array(st), max(RADII_M))
-    hits = near.select("dr_no", F.explode("near_sites").alias("c")).select(
-        "dr_no", F.col("c.id").alias("station_id"), F.col("c.distance_m").alias("d"))
-    counts = hits.groupBy("station_id").agg(*[
-        F.countDistinct(F.when(F.col("d") <= r, F.col("dr_no"))).alias(f"n_within_{int(r // 1000)}km")
-        for r in RADII_M])
+    hits = (near.select("dr_no", F.explode_outer("near_sites").alias("c")).where(F.col("c").isNotNull())
+            .select("dr_no", F.col("c.id").alias("station_id"), F.col("c.distance_m").alias("d")))
+    # A report is within r of a station when its closest position is; one
+    # minimum per (station, report) replaces a distinct count per radius.
+    closest = hits.groupBy("station_id", "dr_no").agg(F.min("d").alias("d"))
+    counts = closest.groupBy("station_id").agg(*[
+        F.count(F.when(F.col("d") <= r, 1)).alias(f"n_within_{int(r // 1000)}km") for r in RADII_M])
     return (st.select("station_id").join(counts, "station_id", "left")
             .select("station_id", *[F.coalesce(F.col(f"n_within_{int(r // 1000)}km"), F.lit(0)).cast("bigint")
                                     .alias(f"n_within_{int(r // 1000)}km") for r in RADII_M]))
@@ -309,7 +314,7 @@ def report_geo_enrichment(spark: SparkSession, root: str, out_dir: str | None =
           .join(handling, "area", "left"))
     df = df.withColumn("handling_m", F.when(valid_position("lat", "lon"),
                                             great_circle_m("lat", "lon", "st_lat", "st_lon")))
-    df = with_nearest_site(df, site_array(st), dist_out="nearest_m")
+    df = add_nearest_site(df, st, ["dr_no", "area", "lat", "lon"], dist_out="nearest_m")
     cols = ["dr_no", "area", "lat", "lon", "zip5", "median_income", "handling_m", "nearest_station_id", "nearest_m"]
     target = out_dir or new_output_dir(spark, "report_geo_enrichment")
     df.select(*cols).write.mode("errorifexists").partitionBy("area").parquet(target)

@@ -137,7 +137,8 @@ def monthly_count_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def mocode_baskets(reports: DataFrame) -> DataFrame:
     """One basket per report number: the distinct codes of all its rows (non-empty baskets only)."""
-    occ = reports.select("dr_no", F.explode(split_codes("mocodes")).alias("code"))
+    occ = (reports.select("dr_no", F.explode_outer(split_codes("mocodes")).alias("code"))
+           .where(F.col("code").isNotNull()))
     return occ.groupBy("dr_no").agg(F.array_sort(F.collect_set("code")).alias("items"))
 
 

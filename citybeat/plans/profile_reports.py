@@ -92,8 +92,10 @@ FROM r JOIN n USING (premis_cd) WHERE rank <= 5
 
 def mocode_occurrences(df: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct (dr_no, keys..., mo_code) from the space-separated mocodes text."""
-    return (df.select("dr_no", *keys, F.explode(split_codes("mocodes")).alias("mo_code"))
-              .distinct())
+    # explode_outer plus a NULL filter: a plain explode makes Catalyst add a
+    # non-empty filter that splits the text a second and third time.
+    return (df.select("dr_no", *keys, F.explode_outer(split_codes("mocodes")).alias("mo_code"))
+              .where(F.col("mo_code").isNotNull()).distinct())
 
 
 def mocode_top_per_crime(spark: SparkSession, root: str) -> DataFrame:

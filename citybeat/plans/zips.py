@@ -44,9 +44,23 @@ def zip_income_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_zips(reports: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Adds ``zip5`` to every report row by an exact coordinate match (NULL without one)."""
+    """Adds ``zip5`` to every report row by an exact coordinate match (NULL without one).
+
+    Reports at the (0, 0) placeholder are a large share of all rows and
+    would all hash to one partition of the shuffle join.  They are matched
+    instead against the lookup's own (0, 0) entry, at most one row after
+    normalisation and therefore safe to broadcast.  Rows with a NULL
+    coordinate can never match and skip the join.
+    """
     zips = normalized_lookup(lookup).where("zip5 IS NOT NULL")
-    return reports.join(zips, ["lat", "lon"], "left")
+    lat, lon = F.col("lat"), F.col("lon")
+    known = lat.isNotNull() & lon.isNotNull()
+    zero = known & (lat == 0.0) & (lon == 0.0)
+    regular = reports.where(known & ~zero).join(zips, ["lat", "lon"], "left")
+    placeholder = reports.where(zero).join(F.broadcast(zips.where((lat == 0.0) & (lon == 0.0))), ["lat", "lon"],
+                                           "left")
+    missing = reports.where(~known).withColumn("zip5", F.lit(None).cast("string"))
+    return regular.unionByName(placeholder).unionByName(missing)
 
 
 def report_zip_codes(spark: SparkSession, root: str) -> DataFrame:

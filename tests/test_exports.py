@@ -147,3 +147,35 @@ def test_resend_audit(spark, odd):
             expected[dr] = (len(rs), len(set(texts)), len({r.file_name for r in rs}))
     got = {r.dr_no: (r.n_records, r.n_distinct_texts, r.n_files) for r in ex.export_resend_audit(spark, odd).collect()}
     assert got == expected
+
+
+def test_correction_impact_summary(spark, odd):
+    archive = {}
+    for r in spark.read.parquet(f"{odd}/crime_reports.parquet").collect():
+        a = archive.setdefault(r.dr_no, {"zero": True, "statuses": set()})
+        a["zero"] = a["zero"] and r.lat == 0 and r.lon == 0
+        if r.status is not None:
+            a["statuses"].add(r.status)
+    expected = {}
+    for r in _records(spark, odd):
+        if r.record_no < 2:
+            continue
+        reason, row = classify(r.record)
+        if reason:
+            continue
+        e = expected.setdefault(r.file_name, [0, 0, 0, 0, 0])
+        e[0] += 1
+        a = archive.get(row["dr_no"])
+        if a is None:
+            continue
+        e[1] += 1
+        moved = row["lat"] is not None and row["lon"] is not None and not (row["lat"] == 0 and row["lon"] == 0)
+        if a["zero"] and moved:
+            e[2] += 1
+        elif row["status"] not in a["statuses"]:
+            e[3] += 1
+        else:
+            e[4] += 1
+    got = {r.file_name: [r.n_valid, r.n_corrections, r.n_position_fix, r.n_status_change, r.n_other]
+           for r in ex.correction_impact_summary(spark, odd).collect()}
+    assert got == expected
