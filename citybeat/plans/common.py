@@ -36,11 +36,17 @@ def top_n(df: DataFrame, partition: list[str], order: list[Column], n: int,
           rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..n within each partition (ties broken by ``order``).
 
-    Used on aggregated rows only, whose groups are small, so the window
-    sort per partition is cheap.
+    With partition keys this is a window over aggregated rows, one group per
+    key.  Without keys it is a global top-n: ``orderBy().limit(n)`` plans a
+    distributed top-k (each task keeps its best n, then those are merged),
+    so no single task ever sorts every group; only the final n rows are
+    numbered.
     """
-    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+    if partition:
+        w = Window.partitionBy(*partition).orderBy(*order)
+        return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+    best = df.orderBy(*order).limit(n)
+    return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
 # DuckDB expressions that mirror the column helpers, for reference SQL.

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from citybeat.functions.dates import leading_date
 from citybeat.functions.geo import geodesic, geodesic_m, great_circle_m, valid_position
+from citybeat.operators.distance import distance_summary
 from citybeat.operators.nearest import (add_k_nearest_sites, add_nearest_site, site_array,
                                         with_nearest_site_geodesic, with_sites_within)
-from citybeat.plans.common import SQL_OCC_DATE, SQL_VALID_POS, sql_haversine
+from citybeat.plans.common import SQL_OCC_DATE, SQL_VALID_POS, count_reports, sql_haversine, top_n
 from citybeat.plans.zips import SQL_ZIP5, normalized_lookup, parsed_income
 from citybeat.session import new_output_dir
 from citybeat.sources.tables import crime_reports, geo_zip_lookup, police_stations, zip_income
@@ -62,11 +63,9 @@ def geodesic_distance(spark: SparkSession, root: str) -> DataFrame:
 
 def distance_summary_by_station(spark: SparkSession, root: str) -> DataFrame:
     """Per station: handled report points and the total, mean and largest whole-metre distance."""
-    df = _handled_units(spark, root).where(valid_position("lat", "lon"))
-    d = F.round(great_circle_m("lat", "lon", "st_lat", "st_lon"), 0).cast("bigint")
-    return (df.withColumn("d", d).groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("n_points"), F.sum("d").alias("total_m"), F.max("d").alias("max_m"))
-        .select("station_id", "n_points", "total_m", (F.col("total_m") / F.col("n_points")).alias("mean_m"), "max_m"))
+    units = (crime_reports(spark, root).select("dr_no", "area", "lat", "lon").distinct()
+             .where(valid_position("lat", "lon")).withColumnRenamed("area", "prec"))
+    return distance_summary(units, police_stations(spark, root), ["prec"], "station_id")
 
 
 DISTANCE_SUMMARY_BY_STATION_SQL = f"""
@@ -336,3 +335,27 @@ LEFT JOIN zip_income i ON i.zip_code = CAST(l.zip5 AS INT)
 LEFT JOIN police_stations h ON h.prec = u.area
 LEFT JOIN n ON n.k = 1 AND n.dr_no = u.dr_no AND n.area = u.area AND n.lat = u.lat AND n.lon = u.lon
 """
+
+
+GRID_CELL_DEGREES = 0.01
+GRID_TOP = 10
+
+
+def grid_cell_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, the ten 0.01-degree map cells with most distinct reports."""
+    df = crime_reports(spark, root).select("dr_no", "date_occ", "lat", "lon").where(valid_position("lat", "lon"))
+    df = (df.withColumn("year", F.year(leading_date("date_occ"))).where("year IS NOT NULL")
+            .withColumn("cell_lat", F.floor(F.col("lat") * 100).cast("bigint"))
+            .withColumn("cell_lon", F.floor(F.col("lon") * 100).cast("bigint")))
+    counts = count_reports(df, ["year", "cell_lat", "cell_lon"])
+    ranked = top_n(counts, ["year"], [F.col("n_reports").desc(), F.col("cell_lat"), F.col("cell_lon")], GRID_TOP)
+    return ranked.select(F.col("year").cast("int"), F.col("rank").cast("int"), "cell_lat", "cell_lon", "n_reports")
+
+
+GRID_CELL_HOTSPOTS_SQL = f"""
+WITH c AS (SELECT CAST(year({SQL_OCC_DATE}) AS INT) AS year, CAST(floor(lat * 100) AS BIGINT) AS cell_lat,
+                  CAST(floor(lon * 100) AS BIGINT) AS cell_lon, count(DISTINCT dr_no) AS n_reports
+           FROM crime_reports WHERE {SQL_VALID_POS} AND {SQL_OCC_DATE} IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY n_reports DESC, cell_lat, cell_lon) AS rank FROM c)
+SELECT year, CAST(rank AS INT) AS rank, cell_lat, cell_lon, n_reports FROM r WHERE rank <= 10
+"""

@@ -14,6 +14,7 @@ CASES = [
     (g.area_centroid_by_year, g.AREA_CENTROID_BY_YEAR_SQL),
     (g.coordinate_quality_audit, g.COORDINATE_QUALITY_AUDIT_SQL),
     (g.report_geo_enrichment, g.REPORT_GEO_ENRICHMENT_SQL),
+    (g.grid_cell_hotspots, g.GRID_CELL_HOTSPOTS_SQL),
     (z.geo_lookup_normalize, z.GEO_LOOKUP_NORMALIZE_SQL),
     (z.report_zip_codes, z.REPORT_ZIP_CODES_SQL),
     (z.crimes_by_zip_with_income, z.CRIMES_BY_ZIP_WITH_INCOME_SQL),
