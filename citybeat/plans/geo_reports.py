@@ -18,6 +18,7 @@ from citybeat.operators.distance import distance_summary
 from citybeat.operators.nearest import (add_k_nearest_sites, add_nearest_site, site_array,
                                         with_nearest_site_geodesic, with_sites_within)
 from citybeat.plans.common import SQL_OCC_DATE, SQL_VALID_POS, count_reports, sql_haversine, top_n
+from citybeat.plans.geodesic_sql import vincenty_sql
 from citybeat.plans.zips import SQL_ZIP5, normalized_lookup, parsed_income
 from citybeat.session import new_output_dir
 from citybeat.sources.tables import crime_reports, geo_zip_lookup, police_stations, zip_income
@@ -359,3 +360,50 @@ WITH c AS (SELECT CAST(year({SQL_OCC_DATE}) AS INT) AS year, CAST(floor(lat * 10
 r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY n_reports DESC, cell_lat, cell_lon) AS rank FROM c)
 SELECT year, CAST(rank AS INT) AS rank, cell_lat, cell_lon, n_reports FROM r WHERE rank <= 10
 """
+
+
+_SQL_FIREARM_UNITS = f"""SELECT DISTINCT dr_no, date_occ, area, lat, lon, CAST(year({SQL_OCC_DATE}) AS INT) AS year
+    FROM crime_reports WHERE weapon_used_cd BETWEEN 100 AND 199 AND {SQL_VALID_POS} AND {SQL_OCC_DATE} IS NOT NULL"""
+
+GEODESIC_DISTANCE_SQL = f"""
+WITH p AS (SELECT u.dr_no, u.area, u.lat, u.lon, s.y, s.x,
+                  {{'d': u.dr_no, 'a': u.area, 'la': u.lat, 'lo': u.lon}} AS k,
+                  {SQL_VALID_POS.replace('lat', 'u.lat').replace('lon', 'u.lon')} AS ok
+           FROM (SELECT DISTINCT dr_no, area, lat, lon FROM crime_reports) u JOIN police_stations s ON s.prec = u.area),
+g AS ({vincenty_sql("SELECT k, lat AS lat1, lon AS lon1, y AS lat2, x AS lon2 FROM p WHERE ok")})
+SELECT p.dr_no, p.area, p.lat, p.lon, CASE WHEN p.ok THEN g.distance_m END AS distance_m,
+       CASE WHEN p.ok THEN g.status ELSE 'invalid' END AS distance_status
+FROM p LEFT JOIN g ON p.ok AND g.k = p.k
+"""
+
+_SQL_FIREARM_HANDLED = f"""
+WITH u AS ({_SQL_FIREARM_UNITS}),
+p AS (SELECT u.*, s.division, s.y, s.x, {{'d': u.dr_no, 'o': u.date_occ, 'a': u.area, 'la': u.lat, 'lo': u.lon}} AS k
+      FROM u JOIN police_stations s ON s.prec = u.area),
+g AS ({vincenty_sql("SELECT k, lat AS lat1, lon AS lon1, y AS lat2, x AS lon2 FROM p")}),
+d AS (SELECT p.year, p.division, g.distance_m / 1000.0 AS km FROM p JOIN g ON g.k = p.k)"""
+
+FIREARM_STATION_DISTANCE_BY_YEAR_SQL = _SQL_FIREARM_HANDLED + """
+SELECT year, avg(km) AS average_distance_km, count(*) AS n_reports FROM d GROUP BY year
+"""
+FIREARM_STATION_DISTANCE_BY_DIVISION_SQL = _SQL_FIREARM_HANDLED + """
+SELECT division, avg(km) AS average_distance_km, count(*) AS n_reports FROM d GROUP BY division
+"""
+
+_SQL_FIREARM_NEAREST = f"""
+WITH u AS ({_SQL_FIREARM_UNITS}),
+p AS (SELECT u.*, s.station_id, s.division, s.y, s.x,
+             {{'d': u.dr_no, 'o': u.date_occ, 'a': u.area, 'la': u.lat, 'lo': u.lon, 's': s.station_id}} AS k
+      FROM u, police_stations s),
+g AS ({vincenty_sql("SELECT k, lat AS lat1, lon AS lon1, y AS lat2, x AS lon2 FROM p")}),
+r AS (SELECT p.*, g.distance_m, row_number() OVER (PARTITION BY p.dr_no, p.date_occ, p.area, p.lat, p.lon
+                                                    ORDER BY g.distance_m, p.station_id) AS rn
+      FROM p JOIN g ON g.k = p.k WHERE g.status = 'ok'),
+d AS (SELECT year, division, distance_m / 1000.0 AS km FROM r WHERE rn = 1)"""
+
+FIREARM_NEAREST_STATION_BY_YEAR_SQL = _SQL_FIREARM_NEAREST + """
+SELECT year, avg(km) AS average_distance_km, count(*) AS n_reports FROM d GROUP BY year
+"""
+FIREARM_NEAREST_STATION_BY_DIVISION_SQL = _SQL_FIREARM_NEAREST + """
+SELECT division, avg(km) AS average_distance_km, count(*) AS n_reports FROM d GROUP BY division
+"""

@@ -218,3 +218,11 @@ SELECT g.zip_group, coalesce(d.description, r.vict_descent) AS victim_descent, c
 FROM r JOIN g USING (zip5) LEFT JOIN descent_codes d ON r.vict_descent = d.code
 WHERE r.vict_descent IS NOT NULL GROUP BY 1, 2
 """
+
+
+ZIP_INCOME_PARSE_SQL = f"""
+SELECT zip_code, {_SQL_INCOME} AS median_income,
+       list_filter(list_transform(string_split(community, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')),
+                   lambda x: x <> '') AS communities
+FROM zip_income
+"""

@@ -73,7 +73,16 @@ def crime_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "export_records")
+    """Export records, spread over every core when the scan alone would use fewer.
+
+    Validating export text is CPU-heavy.  A small export table stored as one
+    large row group scans as a single task; it is then spread round-robin so
+    the parse uses the whole cluster.  Large inputs already scan as many
+    tasks and are left unchanged, so no shuffle is added at scale.
+    """
+    df = read_table(spark, root, "export_records")
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def police_stations(spark: SparkSession, root: str) -> DataFrame:

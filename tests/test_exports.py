@@ -179,3 +179,28 @@ def test_correction_impact_summary(spark, odd):
     got = {r.file_name: [r.n_valid, r.n_corrections, r.n_position_fix, r.n_status_change, r.n_other]
            for r in ex.correction_impact_summary(spark, odd).collect()}
     assert got == expected
+
+
+import pytest
+
+from citybeat.plans import current as cur
+from citybeat.plans import exports_sql as xsql
+from tests.helpers import assert_same_rows
+
+SQL_CASES = [
+    (ex.export_reject_quarantine, xsql.EXPORT_REJECT_QUARANTINE_SQL),
+    (ex.csv_scan, xsql.CSV_SCAN_SQL),
+    (ex.export_csv_to_parquet, xsql.EXPORT_CSV_TO_PARQUET_SQL),
+    (ex.export_resend_audit, xsql.EXPORT_RESEND_AUDIT_SQL),
+    (ex.correction_impact_summary, xsql.CORRECTION_IMPACT_SUMMARY_SQL),
+    (ex.export_header_audit, xsql.EXPORT_HEADER_AUDIT_SQL),
+    (ex.late_file_audit, xsql.LATE_FILE_AUDIT_SQL),
+    (cur.report_upsert_merge, xsql.REPORT_UPSERT_MERGE_SQL),
+    (cur.status_as_of, xsql.STATUS_AS_OF_SQL),
+    (cur.status_history_scd, xsql.STATUS_HISTORY_SCD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_reference_sql(spark, odd, job, sql):
+    assert_same_rows(job(spark, odd), odd, sql)

@@ -15,7 +15,13 @@ CASES = [
     (g.coordinate_quality_audit, g.COORDINATE_QUALITY_AUDIT_SQL),
     (g.report_geo_enrichment, g.REPORT_GEO_ENRICHMENT_SQL),
     (g.grid_cell_hotspots, g.GRID_CELL_HOTSPOTS_SQL),
+    (g.geodesic_distance, g.GEODESIC_DISTANCE_SQL),
+    (g.firearm_station_distance_by_year, g.FIREARM_STATION_DISTANCE_BY_YEAR_SQL),
+    (g.firearm_station_distance_by_division, g.FIREARM_STATION_DISTANCE_BY_DIVISION_SQL),
+    (g.firearm_nearest_station_by_year, g.FIREARM_NEAREST_STATION_BY_YEAR_SQL),
+    (g.firearm_nearest_station_by_division, g.FIREARM_NEAREST_STATION_BY_DIVISION_SQL),
     (z.geo_lookup_normalize, z.GEO_LOOKUP_NORMALIZE_SQL),
+    (z.zip_income_parse, z.ZIP_INCOME_PARSE_SQL),
     (z.report_zip_codes, z.REPORT_ZIP_CODES_SQL),
     (z.crimes_by_zip_with_income, z.CRIMES_BY_ZIP_WITH_INCOME_SQL),
     (z.income_crime_correlation, z.INCOME_CRIME_CORRELATION_SQL),
