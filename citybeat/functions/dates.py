@@ -48,8 +48,12 @@ def hhmm_minute(c) -> Column:
 
 
 def occurred_at(date_col, hhmm_col) -> Column:
-    """Timestamp of a day plus an HHMM time; NULL when either is missing or invalid."""
+    """Local wall-clock timestamp of a day plus an HHMM time; NULL when either is missing or invalid.
+
+    Report times carry no time zone, so the result is a TIMESTAMP_NTZ and no
+    session time zone can shift it.
+    """
     d, t = _col(date_col), _col(hhmm_col)
     return F.when(d.isNotNull() & valid_hhmm(t),
-                  F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d),
-                                   hhmm_hour(t), hhmm_minute(t), F.lit(0).cast("decimal(8,6)")))
+                  F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d),
+                                       hhmm_hour(t), hhmm_minute(t), F.lit(0).cast("decimal(8,6)")))

@@ -54,7 +54,7 @@ TYPED_REPORT_SCHEMA = T.StructType([
 EXPORT_RECORD_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType(), False),
     T.StructField("record_no", T.IntegerType(), False),
-    T.StructField("arrived_at", T.TimestampType(), False),
+    T.StructField("arrived_at", T.TimestampNTZType(), False),
     T.StructField("record", T.StringType(), False),
 ])
 

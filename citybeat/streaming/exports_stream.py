@@ -143,7 +143,7 @@ def weekly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- first record per report
 
 _FIRST_COLS = ["dr_no", "file_name", "record_no", "arrived_at", "status", "area", "weapon_used_cd", "date_occ"]
-_FIRST_SCHEMA = ("dr_no long, file_name string, record_no int, arrived_at timestamp, status string, "
+_FIRST_SCHEMA = ("dr_no long, file_name string, record_no int, arrived_at timestamp_ntz, status string, "
                  "area int, weapon_used_cd int, date_occ date")
 
 

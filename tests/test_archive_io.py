@@ -38,7 +38,7 @@ def test_typed_scan_prunes(spark, odd, tmp_path):
 
 def test_typed_load_occurred_at(spark, odd):
     df = ar.archive_typed_load(spark, odd)
-    assert dict(df.dtypes)["occurred_at"] == "timestamp"
+    assert dict(df.dtypes)["occurred_at"] == "timestamp_ntz"
     for r in df.where("occurred_at IS NOT NULL").limit(200).collect():
         assert r.occurred_at.date() == r.date_occ
         assert r.occurred_at.hour == r.time_occ // 100 and r.occurred_at.minute == r.time_occ % 100
