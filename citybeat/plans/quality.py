@@ -10,24 +10,40 @@ from citybeat.functions.dates import full_timestamp, valid_hhmm
 from citybeat.sources.tables import REPORT_NAMES, crime_reports
 
 
+def _as_text(field: T.StructField):
+    """Exact text of a value; -0.0 becomes 0.0 so both count as one value, as in Spark's distinct."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, T.DoubleType):
+        c = F.when(c == 0.0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per archive column: NULLs, blank strings and distinct non-null values."""
+    """Per archive column: NULLs, blank strings and distinct non-null values.
+
+    NULL and blank counts come from one aggregation pass.  Distinct values
+    are counted on a narrow unpivot ``(column, value text)``: the distinct
+    step combines map-side, so low-cardinality columns shrink to a few rows
+    before any shuffle, and no 27-way expansion of whole rows is needed.
+    """
     df = crime_reports(spark, root)
+    fields = df.schema.fields
     aggs = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"{field.name}__null"))
-        if isinstance(field.dataType, T.StringType):
-            aggs.append(F.count(F.when(F.trim(F.regexp_replace(c, r"\s", " ")) == "", 1)).alias(f"{field.name}__blank"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"{field.name}__blank"))
-        aggs.append(F.countDistinct(c).alias(f"{field.name}__distinct"))
-    wide = df.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("column_name"), F.col(f"{n}__null").alias("n_null"),
-                 F.col(f"{n}__blank").alias("n_blank"), F.col(f"{n}__distinct").alias("n_distinct"))
-        for n in df.columns]))
-    return wide.select(stacked.alias("p")).select("p.*")
+    for f in fields:
+        c = F.col(f.name)
+        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n{f.name}"))
+        blank = (F.count(F.when(F.trim(F.regexp_replace(c, r"\s", " ")) == "", 1))
+                 if isinstance(f.dataType, T.StringType) else F.lit(0).cast("bigint"))
+        aggs.append(blank.alias(f"b{f.name}"))
+    counts = df.agg(*aggs).select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(f.name).alias("column_name"), F.col(f"n{f.name}").alias("n_null"),
+                 F.col(f"b{f.name}").alias("n_blank")) for i, f in enumerate(fields)])).alias("p")).select("p.*")
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), _as_text(f).alias("v")) for i, f in enumerate(fields)])).alias("p"))
+    distinct = (values.select("p.*").where("v IS NOT NULL").distinct()
+                .groupBy("i").agg(F.count(F.lit(1)).alias("n_distinct")))
+    return (counts.join(distinct, "i", "left")
+            .select("column_name", "n_null", "n_blank", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct")))
 
 
 def column_null_profile_sql() -> str:
