@@ -7,9 +7,11 @@ distances to all sites locally: no join, no shuffle of the point table and
 no row per (point, site) pair.
 
 The array has to fit comfortably in a task, so the number of sites is
-checked first; above ``max_sites`` the ``add_*`` functions switch to the
-exact grid search of ``citybeat.operators.nearest_grid``, which never
-ships the whole site table.  Police stations are a fixed dimension table
+checked first.  Every point computes a distance to every listed site, so
+the list suits site tables of up to ``MAX_SITES`` rows; above that the
+``add_*`` functions switch to the exact grid searches of
+``citybeat.operators.nearest_grid``, whose work per point follows the
+sites near it rather than all sites.  Police stations are a fixed dimension table
 (one row per station), far below the bound.
 
 Ties in distance go to the smaller site id: candidates are compared as
@@ -28,7 +30,7 @@ from pyspark.sql import types as T
 
 from citybeat.functions.geo import great_circle_m, valid_position, vincenty_inverse
 
-MAX_SITES = 50_000
+MAX_SITES = 2_000
 
 
 @dataclass(frozen=True)
@@ -194,3 +196,35 @@ def add_k_nearest_sites(points: DataFrame, sites: DataFrame, keys: list[str], k:
                                     out)
     return k_nearest_by_grid(points, keys, sites, k, lat=lat, lon=lon, id_col=id_col, site_lat=site_lat,
                              site_lon=site_lon, out=out)
+
+
+def add_sites_within(points: DataFrame, sites: DataFrame, keys: list[str], radius_m: float, lat: str = "lat",
+                     lon: str = "lon", id_col: str = "station_id", site_lat: str = "y", site_lon: str = "x",
+                     max_sites: int = MAX_SITES) -> DataFrame:
+    """``keys..., id, distance_m`` for every site within ``radius_m`` of each valid point."""
+    from citybeat.operators.nearest_grid import sites_within_by_grid
+    if _usable_count(sites, site_lat, site_lon) <= max_sites:
+        near = with_sites_within(points.select(*keys, lat, lon), site_array(sites, id_col, site_lat, site_lon,
+                                                                             max_sites), radius_m, lat, lon)
+        return (near.select(*keys, F.explode_outer("near_sites").alias("c")).where(F.col("c").isNotNull())
+                .select(*keys, F.col("c.id").alias("id"), F.col("c.distance_m").alias("distance_m")))
+    return sites_within_by_grid(points, keys, sites, radius_m, lat, lon, id_col, site_lat, site_lon)
+
+
+def add_nearest_site_geodesic(points: DataFrame, sites: DataFrame, keys: list[str], lat: str = "lat",
+                              lon: str = "lon", id_col: str = "station_id", site_lat: str = "y",
+                              site_lon: str = "x", id_out: str = "nearest_station_id",
+                              dist_out: str = "distance_m", max_sites: int = MAX_SITES) -> DataFrame:
+    """Geodesic-nearest site, choosing the candidate search by the size of the site table."""
+    from citybeat.operators.nearest_grid import k_nearest_by_grid
+    if _usable_count(sites, site_lat, site_lon) <= max_sites:
+        return with_nearest_site_geodesic(points, site_array(sites, id_col, site_lat, site_lon, max_sites),
+                                          lat, lon, id_out, dist_out)
+    cands = k_nearest_by_grid(points, keys, sites, 1, lat=lat, lon=lon, id_col=id_col, site_lat=site_lat,
+                              site_lon=site_lon, out="_cands", within_factor=GEODESIC_PRUNE_FACTOR,
+                              within_slack_m=GEODESIC_PRUNE_SLACK_M)
+    nearest = _nearest_geodesic_udf.asNondeterministic()(
+        F.col(lat), F.col(lon), F.col("_cands.id"), F.col("_cands.lat"), F.col("_cands.lon"))
+    return (cands.withColumn("_best", F.when(valid_position(lat, lon), nearest))
+            .withColumn(id_out, F.col("_best.id")).withColumn(dist_out, F.col("_best.distance_m"))
+            .drop("_cands", "_best"))

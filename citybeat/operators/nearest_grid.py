@@ -41,11 +41,15 @@ def _chord_of(arc_m: Column) -> Column:
 def k_nearest_by_grid(points: DataFrame, keys: list[str], sites: DataFrame, k: int,
                       lat: str = "lat", lon: str = "lon", id_col: str = "station_id",
                       site_lat: str = "y", site_lon: str = "x", out: str = "nearest",
-                      start_edge_m: float = START_EDGE_M) -> DataFrame:
-    """Adds an array of the k nearest ``(distance_m, id)`` (closest first, ties to the smaller id).
+                      start_edge_m: float = START_EDGE_M, within_factor: float | None = None,
+                      within_slack_m: float = 0.0) -> DataFrame:
+    """Adds an array of the k nearest ``(distance_m, id, lat, lon)`` (closest first, ties to the smaller id).
 
     ``keys`` must identify a point row.  Invalid positions get NULL.  Sites
-    with an invalid position are ignored.
+    with an invalid position are ignored.  With ``within_factor`` the array
+    instead holds every site whose distance is at most ``within_factor``
+    times the k-th smallest plus ``within_slack_m`` (a point is then resolved
+    only once that whole radius has been probed).
     """
     shared_dir(points.sparkSession)
     st = sites.where(valid_position(site_lat, site_lon)).select(
@@ -70,19 +74,31 @@ def k_nearest_by_grid(points: DataFrame, keys: list[str], sites: DataFrame, k: i
                                *[F.floor(F.col(f"_s{a}") / edge).alias(f"_c{a}") for a in "xyz"])
         cand = probe.join(site_cells, ["_cx", "_cy", "_cz"]).select(
             *keys, F.struct(great_circle_m("_lat", "_lon", "_slat", "_slon").alias("distance_m"),
-                            F.col("_sid").alias("id")).alias("_c"))
-        best = cand.groupBy(*keys).agg(F.slice(F.array_sort(F.collect_list("_c")), 1, want).alias("_best"))
-        kth = F.element_at("_best", -1)["distance_m"]
-        done_here = (F.size("_best") == want) & ((_chord_of(kth) <= edge / 2) | F.lit(last))
+                            F.col("_sid").alias("id"), F.col("_slat").alias("lat"),
+                            F.col("_slon").alias("lon")).alias("_c"))
+        ranked = F.sort_array(F.collect_list("_c"))
+        if within_factor is None:
+            best = cand.groupBy(*keys).agg(F.slice(ranked, 1, want).alias("_best"))
+            reach = F.element_at("_best", -1)["distance_m"]
+            enough = F.size("_best") == want
+        else:
+            best = (cand.groupBy(*keys).agg(ranked.alias("_all"))
+                    .withColumn("_bound", F.element_at("_all", want)["distance_m"] * within_factor + within_slack_m)
+                    .withColumn("_best", F.filter("_all", lambda c: c["distance_m"] <= F.col("_bound")))
+                    .drop("_all"))
+            reach = F.col("_bound")
+            enough = F.size("_best") >= want
+        done_here = enough & ((_chord_of(reach) <= edge / 2) | F.lit(last))
         level = (pending.join(best, keys, "left")
                  .withColumn("_done", F.coalesce(done_here, F.lit(False))).checkpoint())
         found.append(level.where("_done").select(*keys, "_best"))
-        pending = level.where("NOT _done").drop("_best", "_done")
+        pending = level.where("NOT _done").drop("_best", "_done", "_bound")
         if last or pending.limit(1).count() == 0:
             break
         edge *= 2
     if not found:
-        return points.withColumn(out, F.lit(None).cast("array<struct<distance_m:double,id:int>>"))
+        return points.withColumn(out, F.lit(None).cast(
+            "array<struct<distance_m:double,id:int,lat:double,lon:double>>"))
     result = found[0]
     for f in found[1:]:
         result = result.unionByName(f)
@@ -100,3 +116,27 @@ def nearest_by_grid(points: DataFrame, keys: list[str], sites: DataFrame, lat: s
 def grid_levels(start_edge_m: float = START_EDGE_M) -> int:
     """Number of levels before the last one covers the globe."""
     return int(math.ceil(math.log2(4 * EARTH_RADIUS_M / start_edge_m))) + 1
+
+
+def sites_within_by_grid(points: DataFrame, keys: list[str], sites: DataFrame, radius_m: float,
+                         lat: str = "lat", lon: str = "lon", id_col: str = "station_id",
+                         site_lat: str = "y", site_lon: str = "x") -> DataFrame:
+    """``keys..., id, distance_m`` for every (point, site) pair within ``radius_m``.
+
+    A fixed-radius cell join: sites keep their cube of edge ``2 r`` and
+    points probe their own cube and the near neighbour per axis (8 keys), so
+    each qualifying pair meets exactly once and far pairs never meet.
+    """
+    edge = 2.0 * radius_m * 1.0001
+    st = sites.where(valid_position(site_lat, site_lon)).select(
+        F.col(id_col).alias("id"), F.col(site_lat).alias("_slat"), F.col(site_lon).alias("_slon"))
+    st = st.select("*", *[F.floor(c / edge).alias(f"_c{a}") for c, a in zip(_xyz(F.col("_slat"), F.col("_slon")), "xyz")])
+    pts = points.select(*keys, F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).where(
+        valid_position("_lat", "_lon"))
+    for c, a in zip(_xyz(F.col("_lat"), F.col("_lon")), "xyz"):
+        cell = F.floor(c / edge)
+        pts = pts.withColumn(f"_c{a}", F.explode(F.array(cell, F.when(c - cell * edge < edge / 2, cell - 1)
+                                                         .otherwise(cell + 1))))
+    pairs = pts.join(st, ["_cx", "_cy", "_cz"])
+    dist = great_circle_m("_lat", "_lon", "_slat", "_slon")
+    return pairs.select(*keys, "id", dist.alias("distance_m")).where(F.col("distance_m") <= radius_m)

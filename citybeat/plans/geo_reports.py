@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from citybeat.functions.dates import leading_date
 from citybeat.functions.geo import geodesic, geodesic_m, great_circle_m, valid_position
 from citybeat.operators.distance import distance_summary
-from citybeat.operators.nearest import (add_k_nearest_sites, add_nearest_site, site_array,
-                                        with_nearest_site_geodesic, with_sites_within)
+from citybeat.operators.nearest import (add_k_nearest_sites, add_nearest_site, add_nearest_site_geodesic,
+                                        add_sites_within)
 from citybeat.plans.common import SQL_OCC_DATE, SQL_VALID_POS, count_reports, sql_haversine, top_n
 from citybeat.plans.geodesic_sql import vincenty_sql
 from citybeat.plans.zips import SQL_ZIP5, normalized_lookup, parsed_income
@@ -159,10 +159,10 @@ FROM c JOIN police_stations s ON s.station_id = c.station_id WHERE k = 1 GROUP B
 def reports_within_radius_of_station(spark: SparkSession, root: str) -> DataFrame:
     """Per station, distinct reports within 1, 2 and 5 km, whoever handled them."""
     st = police_stations(spark, root)
-    units = crime_reports(spark, root).select("dr_no", "lat", "lon").where(valid_position("lat", "lon"))
-    near = with_sites_within(units, site_array(st), max(RADII_M))
-    hits = (near.select("dr_no", F.explode_outer("near_sites").alias("c")).where(F.col("c").isNotNull())
-            .select("dr_no", F.col("c.id").alias("station_id"), F.col("c.distance_m").alias("d")))
+    units = (crime_reports(spark, root).select("dr_no", "lat", "lon").where(valid_position("lat", "lon"))
+             .distinct())
+    hits = add_sites_within(units, st, ["dr_no", "lat", "lon"], max(RADII_M)).select(
+        "dr_no", F.col("id").alias("station_id"), F.col("distance_m").alias("d"))
     # A report is within r of a station when its closest position is; one
     # minimum per (station, report) replaces a distinct count per radius.
     closest = hits.groupBy("station_id", "dr_no").agg(F.min("d").alias("d"))
@@ -253,7 +253,7 @@ def _firearm_handled(spark: SparkSession, root: str) -> DataFrame:
 def _firearm_nearest(spark: SparkSession, root: str) -> DataFrame:
     units = firearm_units(spark, root)
     st = police_stations(spark, root)
-    near = with_nearest_site_geodesic(units, site_array(st))
+    near = add_nearest_site_geodesic(units, st, ["dr_no", "date_occ", "area", "lat", "lon"])
     return (near.withColumn("distance_km", F.col("distance_m") / 1000.0)
             .join(st.select(F.col("station_id").alias("nearest_station_id"), "division"), "nearest_station_id"))
 

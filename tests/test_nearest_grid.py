@@ -41,3 +41,29 @@ def test_grid_k_nearest_worldwide(spark):
         want = sorted(((_hav(la, lo, y, x), sid) for sid, y, x in sites))[:3]
         assert [g[0] for g in got[pid]] == [w[1] for w in want]
         assert all(abs(g[1] - w[0]) < 1e-6 for g, w in zip(got[pid], want))
+
+
+def test_grid_within_radius_matches_site_list(spark, odd):
+    from citybeat.operators.nearest import add_sites_within
+    units = spark.read.parquet(f"{odd}/crime_reports.parquet").select("dr_no", "lat", "lon").distinct()
+    st = spark.read.parquet(f"{odd}/police_stations.parquet")
+    keys = ["dr_no", "lat", "lon"]
+    a = {(*r[:3], r.id): r.distance_m for r in add_sites_within(units, st, keys, 2500.0).collect()}
+    b = {(*r[:3], r.id): r.distance_m for r in add_sites_within(units, st, keys, 2500.0, max_sites=0).collect()}
+    assert a.keys() == b.keys() and a
+    assert all(abs(a[k] - b[k]) < 1e-6 for k in a)
+
+
+def test_grid_geodesic_nearest_matches_site_list(spark, odd):
+    from citybeat.operators.nearest import add_nearest_site_geodesic
+    units = (spark.read.parquet(f"{odd}/crime_reports.parquet").where("weapon_used_cd BETWEEN 100 AND 199")
+             .select("dr_no", "lat", "lon").distinct())
+    st = spark.read.parquet(f"{odd}/police_stations.parquet")
+    keys = ["dr_no", "lat", "lon"]
+    a = {tuple(r[:3]): (r.nearest_station_id, r.distance_m) for r in add_nearest_site_geodesic(units, st, keys).collect()}
+    b = {tuple(r[:3]): (r.nearest_station_id, r.distance_m)
+         for r in add_nearest_site_geodesic(units, st, keys, max_sites=0).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == b[k][0]
+        assert (a[k][1] is None and b[k][1] is None) or abs(a[k][1] - b[k][1]) < 1e-6
