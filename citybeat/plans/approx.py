@@ -56,3 +56,11 @@ def heavy_hitter_mocodes_approx(spark: SparkSession, root: str) -> DataFrame:
     """The twenty most frequent modus-operandi codes with their counts."""
     occ = mocode_occurrences(crime_reports(spark, root).select("dr_no", "mocodes"), [])
     return heavy_hitter_mocodes(occ)
+
+
+HEAVY_HITTER_MOCODES_APPROX_SQL = """
+WITH o AS (SELECT DISTINCT dr_no, unnest(regexp_split_to_array(trim(mocodes), '\\s+')) AS mo_code
+           FROM crime_reports WHERE mocodes IS NOT NULL),
+c AS (SELECT mo_code, count(*) AS est_count FROM o WHERE mo_code <> '' GROUP BY 1)
+SELECT mo_code, est_count FROM c ORDER BY est_count DESC, mo_code LIMIT 20
+"""

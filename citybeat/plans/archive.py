@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from citybeat.functions.dates import leading_date, occurred_at
 from citybeat.session import new_output_dir
 from citybeat.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink
-from citybeat.sources.tables import REPORT_NAMES, REPORT_SCHEMA, crime_reports
+from citybeat.plans.common import SQL_OCC_DATE, SQL_RPTD_DATE
+from citybeat.sources.tables import REPORT_COLUMNS, REPORT_NAMES, REPORT_SCHEMA, crime_reports
 
 log = logging.getLogger(__name__)
 
@@ -81,3 +82,30 @@ def typed_archive_scan(spark: SparkSession, root: str, out_dir: str | None = Non
     target = out_dir or new_output_dir(spark, "archive_by_year")
     write_archive_by_year(spark, root, target)
     return scan_typed_archive(spark, target)
+
+
+def _sql_typed_columns() -> str:
+    cols = []
+    for n in REPORT_NAMES:
+        cols.append(SQL_OCC_DATE + " AS date_occ" if n == "date_occ" else
+                    SQL_RPTD_DATE + " AS date_rptd" if n == "date_rptd" else n)
+    return ", ".join(cols)
+
+
+_SQL_OCCURRED = (f"CASE WHEN {SQL_OCC_DATE} IS NOT NULL AND time_occ IS NOT NULL AND time_occ >= 0 "
+                 f"AND time_occ // 100 <= 23 AND time_occ % 100 <= 59 "
+                 f"THEN CAST({SQL_OCC_DATE} AS TIMESTAMP) + to_minutes(CAST((time_occ // 100) * 60 + time_occ % 100 AS BIGINT)) END")
+
+ARCHIVE_TYPED_LOAD_SQL = f"SELECT {_sql_typed_columns()}, {_SQL_OCCURRED} AS occurred_at FROM crime_reports"
+
+ARCHIVE_CSV_ROUND_TRIP_SQL = "SELECT " + ", ".join(
+    f"nullif({n}, '') AS {n}" if t.simpleString() == "string" else n for n, t in REPORT_COLUMNS) + " FROM crime_reports"
+
+ARCHIVE_PARTITIONED_WRITE_SQL = f"""
+SELECT CAST(year({SQL_OCC_DATE}) AS INT) AS year, count(*) AS n_rows FROM crime_reports GROUP BY 1
+"""
+
+TYPED_ARCHIVE_SCAN_SQL = f"""
+SELECT dr_no, {SQL_OCC_DATE} AS date_occ, area, crm_cd, weapon_used_cd, lat, lon FROM crime_reports
+WHERE year({SQL_OCC_DATE}) BETWEEN {SCAN_YEARS[0]} AND {SCAN_YEARS[1]} AND area IN ({", ".join(map(str, SCAN_AREAS))})
+"""

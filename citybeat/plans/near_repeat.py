@@ -9,6 +9,7 @@ from citybeat.functions.dates import leading_date
 from citybeat.functions.geo import valid_position
 from citybeat.operators.components import connected_components
 from citybeat.operators.spacetime import near_pairs
+from citybeat.plans.common import SQL_OCC_DATE, SQL_VALID_POS, sql_haversine
 from citybeat.sources.tables import crime_reports
 
 BURGLARY_CODES = [310, 320]      # burglary and attempted burglary
@@ -41,3 +42,14 @@ def near_repeat_chains(spark: SparkSession, root: str) -> DataFrame:
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("chain_size"))
     return comps.join(sizes, "component").select(F.col("node").alias("dr_no"), F.col("component").alias("chain_id"),
                                                  "chain_size")
+
+
+NEAR_REPEAT_PAIRS_SQL = f"""
+WITH b AS (SELECT DISTINCT dr_no, lat, lon, {SQL_OCC_DATE} AS d FROM crime_reports
+           WHERE crm_cd IN (310, 320) AND {SQL_VALID_POS} AND {SQL_OCC_DATE} IS NOT NULL),
+p AS (SELECT x.dr_no AS dr_no_a, y.dr_no AS dr_no_b, {sql_haversine('x.lat', 'x.lon', 'y.lat', 'y.lon')} AS m,
+             abs(date_diff('day', x.d, y.d)) AS g
+      FROM b x JOIN b y ON x.dr_no < y.dr_no AND abs(date_diff('day', x.d, y.d)) <= 14
+                        AND abs(x.lat - y.lat) < 0.01)
+SELECT dr_no_a, dr_no_b, min(m) AS distance_m, CAST(min(g) AS INT) AS days_apart FROM p WHERE m <= 200 GROUP BY 1, 2
+"""

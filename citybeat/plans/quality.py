@@ -119,3 +119,13 @@ def archive_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 ARCHIVE_DEDUP_SQL = "SELECT DISTINCT * FROM crime_reports"
+
+
+DUPLICATE_REPORT_AUDIT_SQL = (
+    "WITH g AS (SELECT dr_no, count(*) AS n_rows, count(DISTINCT struct_pack(" + ", ".join(REPORT_NAMES) + ")) AS n_versions, "
+    + ", ".join(f"(count(DISTINCT {n}) + CASE WHEN count({n}) < count(*) THEN 1 ELSE 0 END) > 1 AS d_{n}"
+                for n in REPORT_NAMES if n != "dr_no")
+    + " FROM crime_reports GROUP BY dr_no HAVING count(*) >= 2) "
+    + "SELECT dr_no, n_rows, n_versions, list_filter([" + ", ".join(
+        f"CASE WHEN d_{n} THEN '{n}' END" for n in REPORT_NAMES if n != "dr_no")
+    + "], lambda x: x IS NOT NULL) AS differing_columns FROM g")

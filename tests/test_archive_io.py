@@ -101,3 +101,23 @@ def test_reordered_header_is_refused(spark, tmp_path):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
     with pytest.raises(Exception):
         csv_scan(spark, str(bad), schema=schema).collect()
+
+
+
+from citybeat.plans import approx as ap
+from citybeat.plans import near_repeat as nr
+from tests.helpers import assert_same_rows
+
+SQL_CASES = [
+    (ar.archive_typed_load, ar.ARCHIVE_TYPED_LOAD_SQL),
+    (ar.archive_csv_round_trip, ar.ARCHIVE_CSV_ROUND_TRIP_SQL),
+    (ar.archive_partitioned_write, ar.ARCHIVE_PARTITIONED_WRITE_SQL),
+    (ar.typed_archive_scan, ar.TYPED_ARCHIVE_SCAN_SQL),
+    (ap.heavy_hitter_mocodes_approx, ap.HEAVY_HITTER_MOCODES_APPROX_SQL),
+    (nr.near_repeat_pairs, nr.NEAR_REPEAT_PAIRS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_reference_sql(spark, odd, job, sql):
+    assert_same_rows(job(spark, odd), odd, sql)

@@ -17,6 +17,7 @@ CASES = [
     (q.column_null_profile, q.COLUMN_NULL_PROFILE_SQL),
     (q.date_validation_report, q.DATE_VALIDATION_REPORT_SQL),
     (q.archive_dedup, q.ARCHIVE_DEDUP_SQL),
+    (q.duplicate_report_audit, q.DUPLICATE_REPORT_AUDIT_SQL),
 ]
 
 
