@@ -144,3 +144,32 @@ SELECT a.file_name, a.week_date, a.arrived_at, count(*) AS n_overtaken
 FROM f a JOIN f b ON b.week_date > a.week_date AND b.arrived_at < a.arrived_at
 GROUP BY 1, 2, 3
 """
+
+
+_DATE = "CAST(try_strptime({c}, '%m/%d/%Y %I:%M:%S %p') AS DATE)"
+_TYPED_COLS = ", ".join(_DATE.format(c=n) + f" AS {n}" if n in ("date_rptd", "date_occ") else n for n in REPORT_NAMES)
+
+# Final results of the streaming jobs, which by design equal these batch results.
+STREAM_INGEST_SQL = f"""WITH {PARSED_EXPORTS}
+SELECT file_name, record_no, {_TYPED_COLS} FROM valid
+"""
+
+STREAM_WEEKLY_COUNTS_SQL = f"""WITH {PARSED_EXPORTS}
+SELECT area, CAST(date_trunc('week', {_DATE.format(c='date_rptd')}) AS DATE) AS week_start,
+       count(DISTINCT dr_no) AS n_reports
+FROM valid GROUP BY 1, 2
+"""
+
+
+def _first_sql(where: str, cols: str) -> str:
+    return f"""WITH {PARSED_EXPORTS},
+f AS (SELECT *, row_number() OVER (PARTITION BY dr_no ORDER BY arrived_at, file_name, record_no) AS rn
+      FROM valid WHERE {where})
+SELECT {cols} FROM f WHERE rn = 1
+"""
+
+
+STREAM_FIREARM_ALERTS_SQL = _first_sql(
+    "weapon_used_cd BETWEEN 100 AND 199",
+    "dr_no, file_name, record_no, arrived_at, area, weapon_used_cd, " + _DATE.format(c="date_occ") + " AS date_occ")
+STREAM_DEDUP_REPORTS_SQL = _first_sql("true", "dr_no, file_name, record_no, arrived_at, status")

@@ -407,3 +407,14 @@ SELECT year, avg(km) AS average_distance_km, count(*) AS n_reports FROM d GROUP
 FIREARM_NEAREST_STATION_BY_DIVISION_SQL = _SQL_FIREARM_NEAREST + """
 SELECT division, avg(km) AS average_distance_km, count(*) AS n_reports FROM d GROUP BY division
 """
+
+
+STATION_PAIR_DISTANCES_SQL = f"""
+WITH p AS (SELECT a.station_id AS station_a, b.station_id AS station_b, a.y AS lat1, a.x AS lon1, b.y AS lat2, b.x AS lon2,
+                  {{'a': a.station_id, 'b': b.station_id}} AS k
+           FROM police_stations a JOIN police_stations b ON a.station_id < b.station_id),
+g AS ({vincenty_sql("SELECT k, lat1, lon1, lat2, lon2 FROM p")})
+SELECT p.station_a, p.station_b, {sql_haversine('p.lat1', 'p.lon1', 'p.lat2', 'p.lon2')} AS great_circle_m,
+       g.distance_m AS geodesic_m
+FROM p JOIN g ON g.k = p.k
+"""

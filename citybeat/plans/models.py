@@ -161,3 +161,19 @@ def hotspot_kmeans(spark: SparkSession, root: str) -> DataFrame:
     stations = police_stations(spark, root).select("station_id", "y", "x").collect()
     centres = lloyd(pts, "lat", "lon", {r.station_id: (r.y, r.x) for r in stations})
     return spark.createDataFrame(centres, "cluster_id int, center_lat double, center_lon double, n_points bigint")
+
+
+MOCODE_FREQUENT_ITEMSETS_SQL = """
+WITH o AS (SELECT DISTINCT dr_no, unnest(regexp_split_to_array(trim(mocodes), '\\s+')) AS code
+           FROM crime_reports WHERE mocodes IS NOT NULL),
+i AS (SELECT * FROM o WHERE code <> ''),
+n AS (SELECT count(DISTINCT dr_no) AS n FROM i),
+s1 AS (SELECT [code] AS items, count(*) AS c FROM i GROUP BY code),
+s2 AS (SELECT [x.code, y.code] AS items, count(*) AS c FROM i x JOIN i y ON x.dr_no = y.dr_no AND x.code < y.code
+       GROUP BY x.code, y.code),
+s3 AS (SELECT [x.code, y.code, z.code] AS items, count(*) AS c
+       FROM i x JOIN i y ON x.dr_no = y.dr_no AND x.code < y.code JOIN i z ON z.dr_no = x.dr_no AND y.code < z.code
+       GROUP BY x.code, y.code, z.code),
+a AS (SELECT * FROM s1 UNION ALL SELECT * FROM s2 UNION ALL SELECT * FROM s3)
+SELECT items, CAST(len(items) AS INT) AS size, c AS n_reports, c / n AS support FROM a, n WHERE c >= 0.01 * n
+"""

@@ -53,3 +53,12 @@ p AS (SELECT x.dr_no AS dr_no_a, y.dr_no AS dr_no_b, {sql_haversine('x.lat', 'x.
                         AND abs(x.lat - y.lat) < 0.01)
 SELECT dr_no_a, dr_no_b, min(m) AS distance_m, CAST(min(g) AS INT) AS days_apart FROM p WHERE m <= 200 GROUP BY 1, 2
 """
+
+
+NEAR_REPEAT_CHAINS_SQL = f"""
+WITH RECURSIVE pairs AS ({NEAR_REPEAT_PAIRS_SQL}),
+e AS (SELECT dr_no_a AS a, dr_no_b AS b FROM pairs UNION SELECT dr_no_b, dr_no_a FROM pairs),
+reach(node, comp) AS (SELECT a, a FROM e UNION SELECT e.b, reach.comp FROM reach JOIN e ON e.a = reach.node),
+c AS (SELECT node, min(comp) AS chain_id FROM reach GROUP BY node)
+SELECT node AS dr_no, chain_id, count(*) OVER (PARTITION BY chain_id) AS chain_size FROM c
+"""

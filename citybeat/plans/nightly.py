@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citybeat.plans import calendar_reports, current, exports, geo_reports, zips
+from citybeat.plans import calendar_reports, current, exports, exports_sql, geo_reports, zips
 from citybeat.session import new_output_dir
 
 log = logging.getLogger(__name__)
@@ -41,3 +41,15 @@ def nightly_report_run(spark: SparkSession, root: str, out_dir: str | None = Non
         counts.append((name, spark.read.parquet(path).count()))
         log.info("nightly step %s written to %s", name, path)
     return spark.createDataFrame(counts, "job string, n_rows bigint")
+
+
+_STEP_SQL = [
+    ("export_csv_to_parquet", exports_sql.EXPORT_CSV_TO_PARQUET_SQL),
+    ("report_upsert_merge", exports_sql.REPORT_UPSERT_MERGE_SQL),
+    ("top_three_months_per_year", calendar_reports.TOP_THREE_MONTHS_PER_YEAR_SQL),
+    ("street_crimes_by_day_part", calendar_reports.STREET_CRIMES_BY_DAY_PART_SQL),
+    ("victim_descent_rich_poor_zips", zips.VICTIM_DESCENT_RICH_POOR_ZIPS_SQL),
+    ("firearm_station_distance_by_year", geo_reports.FIREARM_STATION_DISTANCE_BY_YEAR_SQL),
+]
+NIGHTLY_REPORT_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS job, count(*) AS n_rows FROM ({sql}) AS s{i}" for i, (name, sql) in enumerate(_STEP_SQL))

@@ -121,3 +121,29 @@ SQL_CASES = [
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_matches_reference_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+from citybeat.plans import exports_sql as xsql
+from citybeat.plans import geo_reports as g
+from citybeat.plans import models as m
+from citybeat.plans import nightly as nt
+
+MORE_SQL = [
+    (g.station_pair_distances, g.STATION_PAIR_DISTANCES_SQL),
+    (nr.near_repeat_chains, nr.NEAR_REPEAT_CHAINS_SQL),
+    (m.mocode_frequent_itemsets, m.MOCODE_FREQUENT_ITEMSETS_SQL),
+    (nt.nightly_report_run, nt.NIGHTLY_REPORT_RUN_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_SQL, ids=[c[0].__name__ for c in MORE_SQL])
+def test_more_reference_sql(spark, odd, job, sql):
+    assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_stream_reference_sql_runs(odd):
+    from tests.helpers import duck_rows
+    for sql in (xsql.STREAM_INGEST_SQL, xsql.STREAM_WEEKLY_COUNTS_SQL, xsql.STREAM_FIREARM_ALERTS_SQL,
+                xsql.STREAM_DEDUP_REPORTS_SQL):
+        cols, rows = duck_rows(odd, sql)
+        assert cols and rows
