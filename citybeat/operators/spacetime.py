@@ -15,8 +15,6 @@ antimeridian, and never compares events that are far apart.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +68,3 @@ def near_pairs(events: DataFrame, id_col: str, lat: str, lon: str, day: str,
         (F.col("dist") <= max_m) & (F.col("gap") <= max_days))
     return hits.groupBy("id_a", "id_b").agg(F.min("dist").alias("distance_m"),
                                             F.min("gap").cast("int").alias("days_apart"))
-
-
-def chord_for(max_m: float) -> float:
-    """Chord length of a great-circle arc of ``max_m`` metres (never longer than the arc)."""
-    return 2 * EARTH_RADIUS_M * math.sin(max_m / (2 * EARTH_RADIUS_M))
