@@ -44,11 +44,12 @@ def with_descent(df: DataFrame, codes: DataFrame, code_col: str = "vict_descent"
                  out: str = "descent") -> DataFrame:
     """Descent description for a one-letter code, or the code itself when unlisted.
 
-    The code table is a fixed lookup of a handful of rows, so the join is
-    broadcast and the report side is never shuffled for it.
+    The code table is a small lookup; Catalyst broadcasts it when its
+    measured size is under the broadcast threshold (so the report side is
+    not shuffled for it) and falls back to a shuffle join otherwise.
     """
     lookup = codes.select(F.col("code").alias("_code"), F.col("description").alias("_desc"))
-    return (df.join(F.broadcast(lookup), F.col(code_col) == F.col("_code"), "left")
+    return (df.join(lookup, F.col(code_col) == F.col("_code"), "left")
               .withColumn(out, F.coalesce("_desc", code_col)).drop("_code", "_desc"))
 
 
