@@ -76,8 +76,16 @@ def k_nearest_by_grid(points: DataFrame, keys: list[str], sites: DataFrame, k: i
             *keys, F.struct(great_circle_m("_lat", "_lon", "_slat", "_slon").alias("distance_m"),
                             F.col("_sid").alias("id"), F.col("_slat").alias("lat"),
                             F.col("_slon").alias("lon")).alias("_c"))
+        if not last:
+            # Only sites inside the guaranteed radius can settle a point at this level.
+            cand = cand.where(_chord_of(F.col("_c.distance_m")) <= edge / 2)
         ranked = F.sort_array(F.collect_list("_c"))
-        if within_factor is None:
+        if within_factor is None and want == 1:
+            # A single nearest site is a plain minimum, which combines map-side.
+            best = cand.groupBy(*keys).agg(F.array(F.min("_c")).alias("_best"))
+            reach = F.element_at("_best", -1)["distance_m"]
+            enough = F.size("_best") == want
+        elif within_factor is None:
             best = cand.groupBy(*keys).agg(F.slice(ranked, 1, want).alias("_best"))
             reach = F.element_at("_best", -1)["distance_m"]
             enough = F.size("_best") == want
