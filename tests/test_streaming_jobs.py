@@ -54,3 +54,17 @@ def test_dedup_keeps_first_record(spark, odd):
     want = (v.groupBy("dr_no").agg(F.min(F.struct("arrived_at", "file_name", "record_no")).alias("k"))
             .select("dr_no", "k.file_name", "k.record_no"))
     assert _rows(got) == _rows(want)
+
+
+def test_watermarked_daily_counts_never_exceed_batch_counts(spark, odd):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    _land(spark, odd, f"{work}/landing")
+    xs.start_watermarked_daily_counts(spark, f"{work}/landing", f"{work}/out", f"{work}/chk",
+                                      files_per_batch=8).awaitTermination()
+    got = {(r.area, r.report_day): r.n_reports for r in xs.watermarked_daily_counts(spark, f"{work}/out").collect()}
+    v = with_typed_dates(valid_records(export_records(spark, odd)))
+    full = {(r.area, r.date_rptd): r.n for r in
+            v.groupBy("area", "date_rptd").agg(F.countDistinct("dr_no").alias("n")).collect()}
+    assert got
+    assert len(set(got)) == len(got)
+    assert all(0 < n <= full[k] for k, n in got.items())
