@@ -203,11 +203,14 @@ def start_watermarked_daily_counts(spark: SparkSession, landing_dir: str, out_di
     valid = with_typed_dates(parse_export_records(landing_stream(spark, landing_dir, files_per_batch))
                              .where("is_valid"))
     ev = valid.select("area", "dr_no", F.col("date_rptd").cast("timestamp").alias("report_time"))
+    # Every report time is a local midnight, so grouping by the event-time
+    # column itself is grouping by report day; unlike a 1-day window (aligned
+    # to UTC days) it maps back to the right day in any session time zone.
     counts = (ev.withWatermark("report_time", delay)
               .dropDuplicates(["area", "dr_no", "report_time"])
-              .groupBy("area", F.window("report_time", "1 day").alias("day"))
+              .groupBy("area", "report_time")
               .agg(F.count(F.lit(1)).alias("n_reports"))
-              .select("area", F.col("day.start").cast("date").alias("report_day"), "n_reports"))
+              .select("area", F.col("report_time").cast("date").alias("report_day"), "n_reports"))
     return _run(counts.writeStream.outputMode("append")
                 .foreachBatch(lambda b, e: _write_epoch(b, f"{out_dir}/daily", e)), checkpoint_dir, available_now)
 
