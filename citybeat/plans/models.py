@@ -16,6 +16,7 @@ from citybeat.functions.geo import valid_position
 from citybeat.functions.text import split_codes
 from citybeat.operators.kmeans import lloyd
 from citybeat.operators.logistic import fit_logistic
+from citybeat.operators.nearest import MAX_SITES
 from citybeat.sources.tables import crime_reports, police_stations
 
 ARREST_FEATURES = ["firearm", "street", "victim_known"]
@@ -158,7 +159,11 @@ def hotspot_kmeans(spark: SparkSession, root: str) -> DataFrame:
     """Lloyd's k-means of report positions into one hotspot per station, starting at the stations."""
     pts = (crime_reports(spark, root).select("dr_no", "lat", "lon").distinct()
            .where(valid_position("lat", "lon")))
-    stations = police_stations(spark, root).select("station_id", "y", "x").collect()
+    st = police_stations(spark, root).select("station_id", "y", "x")
+    n = st.count()
+    if n > MAX_SITES:
+        raise ValueError(f"{n} initial centres exceed the bound of {MAX_SITES} kept as model state")
+    stations = st.collect()
     centres = lloyd(pts, "lat", "lon", {r.station_id: (r.y, r.x) for r in stations})
     return spark.createDataFrame(centres, "cluster_id int, center_lat double, center_lon double, n_points bigint")
 
