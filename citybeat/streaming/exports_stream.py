@@ -147,41 +147,38 @@ _FIRST_SCHEMA = ("dr_no long, file_name string, record_no int, arrived_at timest
                  "area int, weapon_used_cd int, date_occ date")
 
 
+def _first_record(key: tuple, batches, state):
+    """Emits a report's earliest record of the batch the first time the report is seen."""
+    import pandas as pd
+
+    frames = list(batches)
+    if state.exists:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    state.update((True,))
+    yield pdf.sort_values(["arrived_at", "file_name", "record_no"]).head(1)
+
+
 def start_first_records(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                         firearm_only: bool, files_per_batch: int = DEFAULT_FILES_PER_BATCH,
                         available_now: bool = True) -> StreamingQuery:
     """One row per report number, from its first (firearm) record, written to an append-only table.
 
-    Each micro-batch keeps its earliest record per dr_no (a grouped minimum
-    over ``(arrived_at, file_name, record_no)``) and drops report numbers
-    already emitted by earlier batches.  The emitted table is the record of
-    seen report numbers: batch ``n`` only consults batches before ``n``, so
-    a replayed batch rewrites the same rows and no report is emitted twice
-    across restarts.
+    Report numbers already emitted are kept in the checkpointed state store
+    (one flag per report), so each batch only touches its own records and no
+    report is emitted twice across restarts.  Within a batch the earliest
+    record by ``(arrived_at, file_name, record_no)`` is taken.
     """
-    folder = f"{out_dir}/first"
-
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        valid = with_typed_dates(parse_export_records(batch).where("is_valid"))
-        if firearm_only:
-            valid = valid.where(F.col("weapon_used_cd").between(100, 199))
-        order = F.struct("arrived_at", "file_name", "record_no", *[c for c in _FIRST_COLS if c not in
-                                                                 ("arrived_at", "file_name", "record_no")])
-        firsts = valid.groupBy("dr_no").agg(F.min(order).alias("r")).select(
-            *[F.col(f"r.{c}").alias(c) if c != "dr_no" else F.col("dr_no") for c in _FIRST_COLS])
-        seen = _seen_before(spark, folder, epoch_id)
-        _write_epoch(firsts.join(seen, "dr_no", "left_anti"), folder, epoch_id)
-    return _run(landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(sink),
-                checkpoint_dir, available_now)
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-
-def _seen_before(spark: SparkSession, folder: str, epoch_id: int) -> DataFrame:
-    try:
-        return spark.read.parquet(folder).where(F.col("batch") < epoch_id).select("dr_no")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], "dr_no long")
-        raise
+    valid = with_typed_dates(parse_export_records(landing_stream(spark, landing_dir, files_per_batch))
+                             .where("is_valid"))
+    if firearm_only:
+        valid = valid.where(F.col("weapon_used_cd").between(100, 199))
+    firsts = valid.select(*_FIRST_COLS).groupBy("dr_no").applyInPandasWithState(
+        _first_record, _FIRST_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    return _run(firsts.writeStream.outputMode("append")
+                .foreachBatch(lambda b, e: _write_epoch(b, f"{out_dir}/first", e)), checkpoint_dir, available_now)
 
 
 def first_records(spark: SparkSession, out_dir: str) -> DataFrame:
