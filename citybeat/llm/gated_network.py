@@ -14,7 +14,7 @@ import numpy as np
 
 WINDOW = 64
 STRIDE = 48
-VECTOR = 16
+VECTOR = 8
 HIDDEN = 8
 BUCKETS = 1 << 15
 CHARACTER_SPANS = (3, 4, 5)
@@ -202,7 +202,7 @@ class GatedNetwork:
         d_projected[PAD] = 0
         return g, d_projected
 
-    def fit(self, texts: list[str], labels: list[int], base_rate: float, updates: int = 400, batch: int = 64,
+    def fit(self, texts: list[str], labels: list[int], base_rate: float, updates: int = 300, batch: int = 64,
             rate: float = 0.01) -> "GatedNetwork":
         """Learn from labelled texts (Adam, logistic loss).
 
@@ -269,5 +269,8 @@ class GatedNetwork:
         g["input_bias"] = d_projected.sum(1, keepdims=True)
         d_x = (d_projected @ self.p["input"].transpose(0, 2, 1)).sum(0)
         counts = np.diff(np.append(starts, len(parts)))
-        for name, at, d in (("word", whole, d_x), ("characters", parts, np.repeat(d_x / counts[:, None], counts, 0))):
-            g[name] = np.stack([np.bincount(at, d[:, k] , BUCKETS) for k in range(VECTOR)], 1).astype(np.float32)
+        used = d_x.any(1)  # most words are outside the windows that were learnt from
+        in_used = np.repeat(used, counts)
+        for name, at, d in (("word", whole[used], d_x[used]),
+                            ("characters", parts[in_used], np.repeat(d_x[used] / counts[used, None], counts[used], 0))):
+            g[name] = np.stack([np.bincount(at, d[:, k], BUCKETS) for k in range(VECTOR)], 1).astype(np.float32)
