@@ -6,7 +6,8 @@ parts, the first with the lowest hash.  Equal strings have equal anchors at the
 same place, and neighbouring strings mostly share theirs.  The strings with one
 anchor form a block.
 
-1. Blocks whose anchor occurs nowhere else hold no repeated string.
+1. Blocks whose anchor occurs nowhere else hold no repeated string.  Anchors are
+   compared by hash, in packed arrays; this leaves most of a corpus out.
 2. Blocks that occur twice as a whole hold nothing else.
 3. Only blocks with an anchor in common but different surroundings are sorted:
    sampled splitters deal them by the bytes their anchors begin with, and each
@@ -22,9 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citybeat.llm.arrays import pack, unpack
 from citybeat.llm.tables import read_table, stored
 
 STRING = 200
@@ -34,7 +37,8 @@ PART = 1 << 20  # bytes worked on at a time
 _POSITION = np.uint64((1 << 21) - 1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
-BLOCKS = "doc bigint, anchor bigint, block bigint, start bigint, n int, lead int"
+CHUNK = 1 << 25
+PLACES = "doc bigint, anchor bigint, block bigint, start bigint, n int, lead int"
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -49,7 +53,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(id_col, text).alias("doc"),
                        text.cast("binary").alias("text"))
-    places = stored(docs.select("doc", "text").where(F.octet_length("text") >= STRING).mapInArrow(_blocks, BLOCKS), "anchored-blocks")
+    places = stored(shared_anchors(docs.select("doc", "text")), "shared-anchors")
     repeated = _repeated(places, docs)
     spans = (places.join(repeated, ["anchor", "block"])
              .select("doc", F.struct((F.col("start") + F.col("first")).alias("start"),
@@ -68,7 +72,8 @@ def _repeated(places: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = (blocks.join(mixed, "anchor").groupBy("place.doc")
               .agg(F.collect_list(F.struct("anchor", "block", "copies", "place.start", "place.n", "place.lead")).alias("blocks")))
     # Blocks known to be repeated as a whole come along for the others to be compared with.
-    partly = (docs.select("doc", "text").join(wanted, "doc").select("text", "blocks")
+    # (The same columns as in the final join, so that texts are shuffled once for both.)
+    partly = (docs.join(wanted, "doc").select("doc_id", "text", "blocks")
               .mapInArrow(_texts_of_blocks, "leading binary, anchor bigint, block bigint, whole boolean, n int, text binary")
               .repartitionByRange("leading").mapInArrow(_sorted, "anchor bigint, block bigint, first int, last int"))
     return whole.union(partly)
@@ -76,16 +81,60 @@ def _repeated(places: DataFrame, docs: DataFrame) -> DataFrame:
 
 # -- anchors -----------------------------------------------------------------
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shared_anchors(docs: DataFrame) -> DataFrame:
+    """All blocks whose anchor occurs in another place too."""
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = "chunk string, bucket int, arrays binary"
+    parts = stored(docs.mapInArrow(lambda batches: _chunks(batches, buckets), cells), "anchors")
+    answers = parts.where("bucket >= 0").groupBy("bucket").applyInArrow(_seen_twice, cells)
+    return parts.where("bucket < 0").union(answers).groupBy("chunk").applyInArrow(_shared_places, PLACES)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each chunk of texts, a cell with its blocks and one per bucket with its distinct anchors."""
+    task, found, size, n = TaskContext.get().partitionId(), [], 0, 0
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             data = np.frombuffer(text.as_py(), np.uint8)
+            size += len(data)
             for at in range(0, len(data) - STRING + 1, PART):
-                anchor, block, start, n, lead = anchored(data[at:at + PART + STRING - 1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), doc)), pa.array(anchor.view(np.int64)), pa.array(block.view(np.int64)),
-                     pa.array(start + at), pa.array(n, pa.int32()), pa.array(lead, pa.int32())],
-                    names=["doc", "anchor", "block", "start", "n", "lead"])
+                anchor, block, start, count, lead = anchored(data[at:at + PART + STRING - 1])
+                found.append((np.full(len(count), doc), anchor, block, start + at, count.astype(np.uint8), lead.astype(np.uint8)))
+            if size >= CHUNK and found:
+                yield _chunk(f"{task}-{n}", found, buckets)
+                found, size, n = [], 0, n + 1
+    if found:
+        yield _chunk(f"{task}-{n}", found, buckets)
+
+
+def _chunk(name: str, found: list[tuple], buckets: int) -> pa.RecordBatch:
+    doc, anchor, block, start, count, lead = map(np.concatenate, zip(*found))
+    distinct, times = np.unique(anchor, return_counts=True)
+    # Buckets are ranges of the upper half; the lower half is compared.  A chance match is sorted out later.
+    edges = np.searchsorted(distinct >> np.uint64(32), [-(-(b << 32) // buckets) for b in range(buckets + 1)])
+    cells = [pack(doc=doc, anchor=anchor, block=block, start=start, n=count, lead=lead)]
+    cells += [pack(anchor=distinct[i:j].astype(np.uint32), again=times[i:j] > 1) for i, j in zip(edges, edges[1:])]
+    return pa.RecordBatch.from_arrays([pa.array([name] * len(cells)), pa.array(range(-1, buckets), pa.int32()),
+                                       pa.array(cells, pa.binary())], names=["chunk", "bucket", "arrays"])
+
+
+def _seen_twice(table: pa.Table) -> pa.Table:
+    """Which anchors of one bucket occur twice, in the order in which each chunk sent them."""
+    parts = [unpack(a.as_py()) for a in table["arrays"]]
+    every = np.sort(np.concatenate([a for p in parts for a in (p["anchor"], p["anchor"][p["again"]])]))
+    shared = np.unique(every[1:][every[1:] == every[:-1]])
+    answers = [pack(shared=np.isin(p["anchor"], shared, kind="sort")) for p in parts]
+    return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "arrays": pa.array(answers, pa.binary())})
+
+
+def _shared_places(table: pa.Table) -> pa.Table:
+    cells = {bucket: unpack(arrays) for bucket, arrays in zip(table["bucket"].to_pylist(), table["arrays"].to_pylist())}
+    places = cells.pop(-1)
+    shared = np.concatenate([cells[b]["shared"] for b in sorted(cells)])
+    keep = shared[np.unique(places["anchor"], return_inverse=True)[1]]
+    kept = {name: values[keep] for name, values in places.items()}
+    return pa.table({"doc": kept["doc"], "anchor": kept["anchor"].view(np.int64), "block": kept["block"].view(np.int64),
+                     "start": kept["start"], "n": kept["n"].astype(np.int32), "lead": kept["lead"].astype(np.int32)})
 
 
 def anchored(data: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -136,7 +185,7 @@ def _lowest(values: np.ndarray, n: int) -> np.ndarray:
 def _texts_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, blocks in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for text, blocks in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             for b in blocks:
                 own = text[b["start"]:b["start"] + b["n"] + STRING - 1]
                 rows.append((own[b["lead"]:b["lead"] + ANCHOR], b["anchor"], b["block"], b["copies"] > 1, b["n"], own))
