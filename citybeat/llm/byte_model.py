@@ -15,7 +15,7 @@ import numpy as np
 ORDER = 5
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
 DISCOUNT = 0.5  # what each seen symbol gives to the escape (method D)
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 
 
 def strings(texts: list[bytes]) -> np.ndarray:
