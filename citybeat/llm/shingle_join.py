@@ -202,7 +202,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _links(nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) that connect the same nodes as all pairs of similar sets do."""
     members, groups = _prefix_groups(nodes)
-    postings = stored(groups.select("lead", "size", F.explode("prefix").alias("shingle")), "prefix-postings")
+    postings = stored(groups.select("lead", "size", F.posexplode("prefix").alias("at", "shingle")), "prefix-postings")
     linked = tested = None
     classes = members.select("node", "lead", "size", F.col("node").alias("class"))
     for turn in range(HUB_ROUNDS + 1):
@@ -267,15 +267,17 @@ def docs_frequency(nodes: DataFrame):
     return nodes.sparkSession.sparkContext.broadcast(total)
 
 
-def _similar_size(a: str, b: str):
-    return F.least(a, b) * 100 >= F.greatest(a, b) * MIN_SIMILARITY
+def _can_be_similar(size_a, at_a, size_b, at_b):
+    """Whether sets that first meet at these places can still have enough in common."""
+    left = F.least(F.col(size_a) - F.col(at_a), F.col(size_b) - F.col(at_b))
+    return left * (100 + MIN_SIMILARITY) >= (F.col(size_a) + F.col(size_b)) * MIN_SIMILARITY
 
 
 def _hub_pairs(postings: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
     """For every shingle, one group's lead with the members of all others; and leads with their own members."""
     rank = F.xxhash64("lead", F.lit(turn)) if turn else F.col("lead")
-    hubs = postings.groupBy("shingle").agg(F.min(F.struct(rank.alias("rank"), "lead", "size")).alias("hub"))
-    pairs = (postings.join(hubs, "shingle").where((F.col("lead") != F.col("hub.lead")) & _similar_size("size", "hub.size"))
+    hubs = postings.groupBy("shingle").agg(F.min(F.struct(rank.alias("rank"), "lead", "size", "at")).alias("hub"))
+    pairs = (postings.join(hubs, "shingle").where((F.col("lead") != F.col("hub.lead")) & _can_be_similar("size", "at", "hub.size", "hub.at"))
              .select(F.col("hub.lead").alias("a"), "lead").distinct())
     pairs = pairs.union(classes.where("node = lead").select("node", "lead"))
     hub_class = classes.select(F.col("node").alias("a"), F.col("class").alias("hub_class"))
@@ -284,17 +286,25 @@ def _hub_pairs(postings: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
 
 
 def _class_pairs(postings: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs of nodes that share a prefix shingle, or a group, and are in different classes."""
-    held = (postings.select("shingle", "lead").join(classes, "lead").select("shingle", "node", "size", "class"))
-    mixed = held.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    held = stored(held.join(mixed.select("shingle"), "shingle"), "mixed-postings")
-    present = held.select("shingle", "class").distinct()
-    meeting = (present.withColumnRenamed("class", "class_a").join(present.withColumnRenamed("class", "class_b"), "shingle")
-               .where("class_a < class_b"))
-    a = held.select("shingle", F.col("class").alias("class_a"), F.col("node").alias("a"), F.col("size").alias("size_a"))
-    b = held.select("shingle", F.col("class").alias("class_b"), F.col("node").alias("b"), F.col("size").alias("size_b"))
+    """All pairs of nodes that first meet at a prefix shingle and are in different classes.
+
+    Of two similar sets, the smaller one must have the shingle early enough for a
+    partner of its own size.  Few sets have a widespread shingle that early, and
+    only those look for partners.
+    """
+    own_size = F.expr(f"(size - at) * {100 + MIN_SIMILARITY} >= 2 * size * {MIN_SIMILARITY}")
+    held = (postings.select("shingle", "at", "lead").join(classes, "lead")
+            .select("shingle", "at", "node", "size", "class", own_size.alias("early")))
+    mixed = (held.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.max("early").alias("early"))
+             .where("low < high AND early").select("shingle"))
+    held = stored(held.join(mixed, "shingle"), "mixed-postings")
+    side = lambda name: held.select("shingle", "early", *[F.col(c).alias(f"{c}_{name}") for c in ("class", "node", "size", "at")])
+    a, b = side("a").where("early").drop("early"), side("b").drop("early")
+    meeting = (a.select("shingle", "class_a").distinct().join(b.select("shingle", "class_b").distinct(), "shingle")
+               .where("class_a != class_b"))
     return (meeting.join(a, ["shingle", "class_a"]).join(b, ["shingle", "class_b"])
-            .where(_similar_size("size_a", "size_b")).select("a", "b"))
+            .where((F.col("size_a") <= F.col("size_b")) & _can_be_similar("size_a", "at_a", "size_b", "at_b"))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
