@@ -212,7 +212,7 @@ class GatedNetwork:
         y = np.asarray(labels, np.float32)
         if not len(y) or y.min() == y.max():
             self.p["out"][:] = 0
-            self.p["out_bias"][:] = 4 * (2 * y.mean() - 1) if len(y) else 0
+            self.p["out_bias"][:] = 4 if y.any() else -4  # nothing to tell apart: the one label, or 0
             return self
         weigh = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())).astype(np.float32)
         split, r = [words(t) for t in texts], np.random.default_rng(11)
