@@ -29,16 +29,18 @@ def _assign(x: Column, y: Column, centres: dict[int, tuple[float, float]]) -> Co
 def lloyd(points: DataFrame, x: str, y: str, initial: dict[int, tuple[float, float]],
           max_steps: int = 100) -> list[tuple[int, float, float, int]]:
     """Runs k-means; returns ``(centre_id, x, y, n_points)`` per centre."""
-    pts = points.select(F.col(x).alias("x"), F.col(y).alias("y")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Points at the same place always move together.
+    pts = (points.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias("n"))
+           .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         prev, cur = None, dict(initial)
         counts: dict[int, int] = {}
         for _ in range(max_steps):
             new_id = _assign(F.col("x"), F.col("y"), cur)
             changed = F.lit(1) if prev is None else (new_id != _assign(F.col("x"), F.col("y"), prev)).cast("int")
-            stats = (pts.select(new_id.alias("cid"), "x", "y", changed.alias("moved"))
-                     .groupBy("cid").agg(F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-                                         F.count(F.lit(1)).alias("n"), F.sum("moved").alias("moved"))
+            stats = (pts.select(new_id.alias("cid"), "x", "y", "n", changed.alias("moved"))
+                     .groupBy("cid").agg(F.sum(F.col("x") * F.col("n")).alias("sx"),
+                                         F.sum(F.col("y") * F.col("n")).alias("sy"), F.sum("n").alias("n"), F.sum("moved").alias("moved"))
                      .collect())
             moved = sum(r["moved"] for r in stats)
             counts = {r["cid"]: r["n"] for r in stats}

@@ -38,6 +38,13 @@ def _chord_of(arc_m: Column) -> Column:
     return F.lit(2 * EARTH_RADIUS_M) * F.sin(arc_m / F.lit(2 * EARTH_RADIUS_M))
 
 
+def _with(points: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on the keys, where NULL matches NULL."""
+    found = found.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return points.join(found, same, "left").drop(*[f"_key_{k}" for k in keys])
+
+
 def k_nearest_by_grid(points: DataFrame, keys: list[str], sites: DataFrame, k: int,
                       lat: str = "lat", lon: str = "lon", id_col: str = "station_id",
                       site_lat: str = "y", site_lon: str = "x", out: str = "nearest",
@@ -97,7 +104,7 @@ def k_nearest_by_grid(points: DataFrame, keys: list[str], sites: DataFrame, k: i
             reach = F.col("_bound")
             enough = F.size("_best") >= want
         done_here = enough & ((_chord_of(reach) <= edge / 2) | F.lit(last))
-        level = (pending.join(best, keys, "left")
+        level = (_with(pending, best, keys)
                  .withColumn("_done", F.coalesce(done_here, F.lit(False))).checkpoint())
         found.append(level.where("_done").select(*keys, "_best"))
         pending = level.where("NOT _done").drop("_best", "_done", "_bound")
@@ -110,7 +117,7 @@ def k_nearest_by_grid(points: DataFrame, keys: list[str], sites: DataFrame, k: i
     result = found[0]
     for f in found[1:]:
         result = result.unionByName(f)
-    return points.join(result.withColumnRenamed("_best", out), keys, "left")
+    return _with(points, result.withColumnRenamed("_best", out), keys)
 
 
 def nearest_by_grid(points: DataFrame, keys: list[str], sites: DataFrame, lat: str = "lat", lon: str = "lon",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citybeat.functions.dates import leading_date, occurred_at
 from citybeat.session import new_output_dir
-from citybeat.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink
+from citybeat.sources.files import csv_scan, csv_sink, parquet_sink
 from citybeat.plans.common import SQL_OCC_DATE, SQL_RPTD_DATE
 from citybeat.sources.tables import REPORT_COLUMNS, REPORT_NAMES, REPORT_SCHEMA, crime_reports
 
@@ -55,7 +55,7 @@ def archive_csv_round_trip(spark: SparkSession, root: str, out_dir: str | None =
 def write_archive_by_year(spark: SparkSession, root: str, target: str) -> None:
     """Writes the typed archive as Parquet partitioned by occurrence year (NULL year for unparsed)."""
     typed = typed_archive(crime_reports(spark, root)).withColumn("year", F.year("date_occ"))
-    parquet_sink(typed, target, mode="errorifexists", partition_by=["year"])
+    parquet_sink(typed.hint("rebalance", "year"), target, mode="errorifexists", partition_by=["year"])
 
 
 def archive_partitioned_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -66,22 +66,15 @@ def archive_partitioned_write(spark: SparkSession, root: str, out_dir: str | Non
     return back.groupBy(F.col("year").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def scan_typed_archive(spark: SparkSession, path: str, years: tuple[int, int] = SCAN_YEARS,
+def typed_archive_scan(spark: SparkSession, root: str, years: tuple[int, int] = SCAN_YEARS,
                        areas: Sequence[int] = SCAN_AREAS) -> DataFrame:
-    """Only the analyst columns of rows in a year window and a set of areas.
+    """The analyst columns of 2015-2019 in areas 1-3, read straight from the archive.
 
-    The year condition prunes partitions; the area condition is pushed into
-    the Parquet reader; only ``SCAN_COLUMNS`` are read.
+    Only those columns are read, and the areas are filtered in the Parquet reader.
     """
-    cond = F.col("year").between(years[0], years[1]) & F.col("area").isin(list(areas))
-    return parquet_scan(spark, path, columns=SCAN_COLUMNS, where=cond)
-
-
-def typed_archive_scan(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Writes the typed archive by year, then scans 2015-2019 for areas 1-3."""
-    target = out_dir or new_output_dir(spark, "archive_by_year")
-    write_archive_by_year(spark, root, target)
-    return scan_typed_archive(spark, target)
+    reports = crime_reports(spark, root).select(*SCAN_COLUMNS).where(F.col("area").isin(list(areas)))
+    return (reports.withColumn("date_occ", leading_date("date_occ"))
+            .where(F.year("date_occ").between(*years)))
 
 
 def _sql_typed_columns() -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citybeat.session import new_output_dir
@@ -86,38 +86,45 @@ def export_header_audit(spark: SparkSession, root: str) -> DataFrame:
 def export_resend_audit(spark: SparkSession, root: str) -> DataFrame:
     """Reports whose valid export records include identical texts sent more than once."""
     valid = (parse_export_records(export_records(spark, root)).where("is_valid")
-             .select("dr_no", "file_name", "arrived_at", "record"))
-    per_text = valid.groupBy("dr_no", "record").agg(F.count(F.lit(1)).alias("n"))
-    resent = per_text.where("n >= 2").select("dr_no").distinct()
-    stats = valid.join(resent, "dr_no", "left_semi").groupBy("dr_no").agg(
+             .select("dr_no", "file_name", "arrived_at", F.sha2("record", 256).alias("text")))
+    stats = valid.groupBy("dr_no").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.countDistinct("record").alias("n_distinct_texts"),
+        F.countDistinct("text").alias("n_distinct_texts"),
         F.countDistinct("file_name").alias("n_files"),
         F.min("arrived_at").alias("first_arrived_at"),
         F.max("arrived_at").alias("last_arrived_at"))
-    return stats
+    # A text was sent twice exactly when there are fewer texts than records.
+    return stats.where("n_distinct_texts < n_records")
 
 
 def late_file_audit(spark: SparkSession, root: str) -> DataFrame:
     """Export files that landed after a file of a later week had already landed.
 
-    Works on one row per file (a few per week), so comparing files against
-    each other touches a table that is tiny next to the records.
+    No file is compared with every other.  Of two weeks, the later one has a 1
+    at the highest bit in which their day numbers differ.  So each file is put
+    once per bit among the files that agree with it in all higher bits, and
+    there a file with a 0 counts the earlier arrivals with a 1.
     """
     files = (export_records(spark, root).groupBy("file_name")
              .agg(F.min("arrived_at").alias("arrived_at"))
-             .withColumn("week_date", file_week("file_name")))
-    later = files.select(F.col("week_date").alias("w2"), F.col("arrived_at").alias("a2"))
-    overtaken = (files.join(later, (F.col("w2") > F.col("week_date")) & (F.col("a2") < F.col("arrived_at")))
-                 .groupBy("file_name", "week_date", "arrived_at").agg(F.count(F.lit(1)).alias("n_overtaken")))
-    return overtaken.select("file_name", "week_date", "arrived_at", "n_overtaken")
+             .withColumn("week_date", file_week("file_name")).where("week_date IS NOT NULL"))
+    day = F.datediff("week_date", F.lit("1970-01-01").cast("date")) + F.lit(1 << 22)
+    arrival = F.unix_micros(F.col("arrived_at").cast("timestamp"))
+    earlier = (Window.partitionBy("bit", F.expr("shiftright(day, bit + 1)")).orderBy("arrival")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    placed = (files.select("*", day.alias("day"), arrival.alias("arrival"),
+                           F.explode(F.sequence(F.lit(0), F.lit(22))).alias("bit"))
+              .withColumn("one", F.expr("shiftright(day, bit) & 1")))
+    counted = placed.withColumn("overtaken", F.when(F.col("one") == 0, F.sum("one").over(earlier)))
+    return (counted.groupBy("file_name", "week_date", "arrived_at")
+            .agg(F.coalesce(F.sum("overtaken"), F.lit(0)).alias("n_overtaken")).where("n_overtaken > 0"))
 
 
 def correction_impact_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per export file: valid records, corrections of archived reports and their kind."""
     valid = valid_records(export_records(spark, root)).select("file_name", "dr_no", "lat", "lon", "status")
     archive = crime_reports(spark, root).groupBy("dr_no").agg(
-        F.bool_and((F.col("lat") == 0.0) & (F.col("lon") == 0.0)).alias("all_zero"),
+        F.bool_and(F.coalesce((F.col("lat") == 0.0) & (F.col("lon") == 0.0), F.lit(False))).alias("all_zero"),
         F.collect_set("status").alias("statuses"))
     df = valid.join(archive, "dr_no", "left")
     is_corr = F.col("statuses").isNotNull()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from citybeat.sources.tables import REPORT_COLUMNS, REPORT_NAMES
 
 _INTS = {n for n, t in REPORT_COLUMNS if t.simpleString() == "int"}
-_FIELD = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
 _INT = "^[+-]?[0-9]+$"
 _DEC = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _STAMP = "^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
@@ -40,14 +40,15 @@ def _parsed() -> str:
                "THEN replace(substr(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END, '')")
     return f"""
 t AS (SELECT file_name, record_no, arrived_at, record,
-             list_transform(regexp_extract_all(record, '{_FIELD}', 1), {unquote}) AS txt
+             list_transform(regexp_extract_all(',' || record, '{_FIELD}', 1), {unquote}) AS txt,
+             array_to_string(regexp_extract_all(',' || record, '{_FIELD}', 1), ',') = record AS whole
       FROM export_records),
 c AS (SELECT *, record_no = 1 AS is_header,
              CASE WHEN record_no = 1 THEN NULL
                   WHEN regexp_matches(record, '^\\s*$') THEN 'empty'
                   WHEN (length(record) - length(replace(record, '"', ''))) % 2 = 1 THEN 'unbalanced_quote'
                   WHEN len(txt) <> 27 THEN 'field_count'
-                  WHEN NOT ({checks} AND {required}) THEN 'bad_value' END AS reason
+                  WHEN NOT (whole AND {checks} AND {required}) THEN 'bad_value' END AS reason
       FROM t),
 parsed AS (SELECT file_name, record_no, arrived_at, record, is_header, reason,
                   NOT is_header AND reason IS NULL AS is_valid,

@@ -19,7 +19,7 @@ from citybeat.operators.nearest import (add_k_nearest_sites, add_nearest_site, a
                                         add_sites_within)
 from citybeat.plans.common import SQL_OCC_DATE, SQL_VALID_POS, count_reports, sql_haversine, top_n
 from citybeat.plans.geodesic_sql import vincenty_sql
-from citybeat.plans.zips import SQL_ZIP5, normalized_lookup, parsed_income
+from citybeat.plans.zips import SQL_ZIP5, parsed_income, report_zips
 from citybeat.session import new_output_dir
 from citybeat.sources.tables import crime_reports, geo_zip_lookup, police_stations, zip_income
 
@@ -305,11 +305,10 @@ def report_geo_enrichment(spark: SparkSession, root: str, out_dir: str | None =
     ``out_dir`` (a new folder under the shared folder by default) and read back.
     """
     units = crime_reports(spark, root).select("dr_no", "area", "lat", "lon").distinct()
-    lookup = normalized_lookup(geo_zip_lookup(spark, root)).where("zip5 IS NOT NULL")
     income = parsed_income(zip_income(spark, root)).select(F.col("zip_code").alias("_zip_num"), "median_income")
     st = police_stations(spark, root)
     handling = st.select(F.col("prec").alias("area"), F.col("y").alias("st_lat"), F.col("x").alias("st_lon"))
-    df = (units.join(lookup, ["lat", "lon"], "left")
+    df = (report_zips(units, geo_zip_lookup(spark, root))
           .join(income, F.col("zip5").cast("int") == F.col("_zip_num"), "left")
           .join(handling, "area", "left"))
     df = df.withColumn("handling_m", F.when(valid_position("lat", "lon"),
@@ -317,7 +316,7 @@ def report_geo_enrichment(spark: SparkSession, root: str, out_dir: str | None =
     df = add_nearest_site(df, st, ["dr_no", "area", "lat", "lon"], dist_out="nearest_m")
     cols = ["dr_no", "area", "lat", "lon", "zip5", "median_income", "handling_m", "nearest_station_id", "nearest_m"]
     target = out_dir or new_output_dir(spark, "report_geo_enrichment")
-    df.select(*cols).write.mode("errorifexists").partitionBy("area").parquet(target)
+    df.select(*cols).hint("rebalance", "area").write.mode("errorifexists").partitionBy("area").parquet(target)
     return spark.read.parquet(target).select(*cols)
 
 

@@ -16,14 +16,13 @@ from citybeat.functions.geo import valid_position
 from citybeat.functions.text import split_codes
 from citybeat.operators.kmeans import lloyd
 from citybeat.operators.logistic import fit_logistic
-from citybeat.operators.nearest import MAX_SITES
 from citybeat.sources.tables import crime_reports, police_stations
 
 ARREST_FEATURES = ["firearm", "street", "victim_known"]
 ITEMSET_MIN_SUPPORT = 0.01
 ITEMSET_MAX_SIZE = 3
 FORECAST_HORIZON = 12
-FORECAST_HISTORY_MONTHS = 60
+FORECAST_PULL = 1e-6
 HELD_OUT_SHARE = 0.2
 
 
@@ -67,7 +66,7 @@ def crime_type_classifier(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("split", F.when((F.abs(F.xxhash64("dr_no")) % 100) < HELD_OUT_SHARE * 100, "test")
                         .otherwise("train")))
     pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="codes", outputCol="code_vec", minDF=1.0),
+        CountVectorizer(inputCol="codes", outputCol="code_vec", minDF=1.0, vocabSize=(1 << 31) - 1),
         StringIndexer(inputCols=["premise", "weapon"], outputCols=["premise_ix", "weapon_ix"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["premise_ix", "weapon_ix"], outputCols=["premise_vec", "weapon_vec"],
                       handleInvalid="keep"),
@@ -96,27 +95,25 @@ def monthly_counts(reports: DataFrame) -> DataFrame:
 
 
 def seasonal_trend_forecast(history: np.ndarray, first_month: int, horizon: int = FORECAST_HORIZON) -> np.ndarray:
-    """Least-squares fit of a linear trend plus month-of-year effects, extended ``horizon`` months.
+    """Fit of a level, a linear trend and month-of-year effects, extended ``horizon`` months.
 
-    ``first_month`` is the calendar month (1-12) of ``history[0]``.  With
-    less than two years of history only the trend (or the mean) is used.
+    ``first_month`` is the calendar month (1-12) of ``history[0]``.  The fit is
+    least squares with a slight pull of trend and month effects towards zero,
+    so a short history gives nearly its mean and a long one is hardly touched.
     Forecasts are clipped at zero.
     """
     n = len(history)
     t = np.arange(n + horizon, dtype=float)
     months = (first_month - 1 + np.arange(n + horizon)) % 12
-    cols = [np.ones(n + horizon)]
-    if n >= 3:
-        cols.append(t)
-    if n >= 24:
-        cols += [(months == m).astype(float) for m in range(1, 12)]
-    x = np.column_stack(cols)
-    coef, *_ = np.linalg.lstsq(x[:n], history.astype(float), rcond=None)
+    # Time is counted in years back from the last month.
+    x = np.column_stack([np.ones(n + horizon), (t - n + 1) / 12, months[:, None] == np.arange(12)])
+    pull = np.diag([0.0] + [FORECAST_PULL] * 13)
+    coef = np.linalg.solve(x[:n].T @ x[:n] + pull, x[:n].T @ history.astype(float))
     return np.clip(x[n:] @ coef, 0.0, None)
 
 
 def _forecast_area(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("month_start").tail(FORECAST_HISTORY_MONTHS)
+    pdf = pdf.sort_values("month_start")
     first = pd.Timestamp(pdf["month_start"].iloc[0])
     last = pd.Timestamp(pdf["month_start"].iloc[-1])
     fc = seasonal_trend_forecast(pdf["n_reports"].to_numpy(), first.month)
@@ -160,10 +157,7 @@ def hotspot_kmeans(spark: SparkSession, root: str) -> DataFrame:
     pts = (crime_reports(spark, root).select("dr_no", "lat", "lon").distinct()
            .where(valid_position("lat", "lon")))
     st = police_stations(spark, root).select("station_id", "y", "x")
-    n = st.count()
-    if n > MAX_SITES:
-        raise ValueError(f"{n} initial centres exceed the bound of {MAX_SITES} kept as model state")
-    stations = st.collect()
+    stations = st.collect()   # the centres are the model, as large as it is asked to be
     centres = lloyd(pts, "lat", "lon", {r.station_id: (r.y, r.x) for r in stations})
     return spark.createDataFrame(centres, "cluster_id int, center_lat double, center_lon double, n_points bigint")
 

@@ -43,24 +43,29 @@ def zip_income_parse(spark: SparkSession, root: str) -> DataFrame:
     return parsed_income(zip_income(spark, root))
 
 
-def report_zips(reports: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Adds ``zip5`` to every report row by an exact coordinate match (NULL without one).
+def match_lookup(reports: DataFrame, lookup: DataFrame, value: str) -> DataFrame:
+    """Adds ``value`` of the row with the same (lat, lon) in ``lookup``, which has each pair once; NULL without one.
 
-    Reports at the (0, 0) placeholder are a large share of all rows and
-    would all hash to one partition of the shuffle join.  They are matched
-    instead against the lookup's own (0, 0) entry, at most one row after
-    normalisation and therefore safe to broadcast.  Rows with a NULL
-    coordinate can never match and skip the join.
+    The (0, 0) placeholder and NULL positions are a large share of all reports
+    and would each hash to one partition.  They take part in the join under
+    keys that match nothing and spread out; what the lookup has for (0, 0)
+    comes from a scalar subquery.
     """
-    zips = normalized_lookup(lookup).where("zip5 IS NOT NULL")
     lat, lon = F.col("lat"), F.col("lon")
-    known = lat.isNotNull() & lon.isNotNull()
-    zero = known & (lat == 0.0) & (lon == 0.0)
-    regular = reports.where(known & ~zero).join(zips, ["lat", "lon"], "left")
-    placeholder = reports.where(zero).join(F.broadcast(zips.where((lat == 0.0) & (lon == 0.0))), ["lat", "lon"],
-                                           "left")
-    missing = reports.where(~known).withColumn("zip5", F.lit(None).cast("string"))
-    return regular.unionByName(placeholder).unionByName(missing)
+    zero = F.coalesce((lat == 0.0) & (lon == 0.0), F.lit(False))
+    ordinary = lat.isNotNull() & lon.isNotNull() & ~zero
+    nowhere = F.lit(1000.0) + F.pmod(F.xxhash64(*reports.columns), F.lit(1 << 20))   # no latitude is this large
+    at_zero = lookup.where(zero).agg(F.max(value)).scalar()
+    other = lookup.select(F.col("lat").alias("_at_lat"), F.col("lon").alias("_at_lon"), F.col(value).alias("_value"))
+    keyed = (reports.withColumn("_lat", F.when(ordinary, lat).otherwise(nowhere))
+             .withColumn("_lon", F.when(ordinary, lon).otherwise(0.0)))
+    return (keyed.join(other, (F.col("_lat") == F.col("_at_lat")) & (F.col("_lon") == F.col("_at_lon")), "left")
+            .select(*reports.columns, F.when(zero, at_zero).otherwise(F.col("_value")).alias(value)))
+
+
+def report_zips(reports: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Adds ``zip5`` to every report row by an exact coordinate match (NULL without one)."""
+    return match_lookup(reports, normalized_lookup(lookup), "zip5")
 
 
 def report_zip_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -168,9 +173,9 @@ FROM ri JOIN d USING (zip5) GROUP BY d.decile
 def zip_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
     """Where the chain position -> lookup -> ZIP -> income breaks, per distinct position unit."""
     units = crime_reports(spark, root).select("dr_no", "lat", "lon").distinct()
-    lookup = normalized_lookup(geo_zip_lookup(spark, root)).withColumn("found", F.lit(True))
+    lookup = normalized_lookup(geo_zip_lookup(spark, root)).withColumn("found", F.coalesce("zip5", F.lit("")))
     incomes = zip_income(spark, root).select(F.col("zip_code").alias("_zip_num"), F.lit(True).alias("has_income"))
-    df = (units.join(lookup, ["lat", "lon"], "left")
+    df = (match_lookup(units, lookup, "found").withColumn("zip5", F.when(F.col("found") != "", F.col("found")))
           .join(incomes, F.col("zip5").cast("int") == F.col("_zip_num"), "left"))
     outcome = (F.when(~valid_position("lat", "lon"), "invalid_position")
                 .when(F.col("found").isNull(), "no_lookup")

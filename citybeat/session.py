@@ -3,8 +3,8 @@
 Jobs that write intermediate or final tables put them under the shared
 folder named by ``spark.checkpoint.dir``.  On a cluster that folder lives on
 shared storage (HDFS, object store), so written tables and checkpoints
-survive the loss of an executor.  Only when the setting is absent, as in a
-local test session, do we create a private folder and register it.
+survive the loss of an executor.  Only in a local session without the setting,
+as in tests, do we create a private folder and register it.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if absent.
 
     Reads ``spark.checkpoint.dir`` (or a directory already registered with
-    ``setCheckpointDir``).  When neither exists, a private folder is created
-    and registered; that only happens in local sessions such as tests.
+    ``setCheckpointDir``).  When neither exists, a local session gets a private
+    folder; on a cluster, where executors could not see it, that is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -55,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a per-application sub-folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="citybeat-")
     sc.setCheckpointDir(local)
     return local

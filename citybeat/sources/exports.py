@@ -13,10 +13,12 @@ both dates read as ``MM/DD/YYYY hh:mm:ss AM`` (or PM), and the key fields
 NULL; text fields keep their white space.
 
 Parsing runs JVM-side with regular expressions, record by record, so it
-needs no shuffle and splits across tasks like any scan.  A field is either
-a double-quoted run (doubled quotes inside) or a run without commas; the
-possessive quantifiers never backtrack, so long fields cannot exhaust the
-regex engine's stack.
+needs no shuffle and splits across tasks like any scan.  A field follows a
+comma (one is put before the record) and is either a double-quoted run
+(doubled quotes inside) or a run without commas; the possessive quantifiers
+never backtrack, so long fields cannot exhaust the regex engine's stack.  A
+record whose fields do not make up the whole text, because something follows
+a closing quote, is malformed.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from citybeat.sources.tables import REPORT_COLUMNS, REPORT_NAMES
 
 EXPECTED_HEADER = ",".join(REPORT_NAMES)
 REQUIRED_FIELDS = ["dr_no", "date_rptd", "date_occ", "area", "crm_cd"]
-# One CSV field after the start of the record or a comma: quoted, or free of commas.
-_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field after a comma: quoted, or free of commas.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -74,15 +76,16 @@ def parse_export_records(records: DataFrame) -> DataFrame:
     """
     rec = F.col("record")
     base = ["file_name", "record_no", "arrived_at", "record"]
-    fields = records.select(*base, F.regexp_extract_all(rec, F.lit(_FIELD), 1).alias("_f"))
-    texts = fields.select(*base, F.size("_f").alias("_n"), F.transform("_f", _unquote).alias("_t"))
+    fields = records.select(*base, F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(_FIELD), 1).alias("_f"))
+    texts = fields.select(*base, F.size("_f").alias("_n"), (F.array_join("_f", ",") == rec).alias("_whole"),
+                          F.transform("_f", _unquote).alias("_t"))
     typed_cols, ok_cols = [], []
     for i, (name, dtype) in enumerate(REPORT_COLUMNS):
         value, ok = _typed_field(name, dtype, F.get("_t", i))
         typed_cols.append(value.alias(name))
         ok_cols.append(ok.alias(f"_ok_{i}"))
-    typed = texts.select(*base, "_n", *typed_cols, *ok_cols)
-    values_ok = F.lit(True)
+    typed = texts.select(*base, "_n", "_whole", *typed_cols, *ok_cols)
+    values_ok = F.col("_whole")
     for i in range(len(REPORT_COLUMNS)):
         values_ok = values_ok & F.col(f"_ok_{i}")
     for name in REQUIRED_FIELDS:
@@ -129,7 +132,7 @@ def header_matches(header: Column) -> tuple[Column, Column]:
     """(exact match, match ignoring case and spaces around names) of a header text."""
     expected = F.lit(EXPECTED_HEADER)
     exact = F.coalesce(header == expected, F.lit(False))
-    norm = F.array_join(F.transform(F.split(header, ",", -1), lambda x: F.upper(F.trim(x))), ",")
+    norm = F.array_join(F.transform(F.split(header, ",", -1), lambda x: F.upper(F.regexp_replace(x, r"^\s+|\s+$", ""))), ",")
     loose = F.coalesce(norm == F.upper(expected), F.lit(False))
     return exact, loose
 

@@ -13,6 +13,9 @@ a failure replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +32,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     """The landing folder as a stream of export records with the fixed record schema."""
     return (spark.readStream.schema(EXPORT_RECORD_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
+            # By default Spark skips files a week older than the newest one; late files must be read too.
+            .option("maxFileAge", "36500d")
             .parquet(landing_dir))
 
 
@@ -75,9 +80,42 @@ def ingested_reports(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- upsert
 
+COMPACT_EVERY = 16
+
+
+def _write_base(candidates: DataFrame, out_dir: str, through: int) -> None:
+    """A new version of the base, holding the winners up to batch ``through``."""
+    (candidates.groupBy("dr_no").agg(F.max("k").alias("k"))
+     .write.parquet(f"{out_dir}/base/{uuid.uuid4().hex}.{through}"))
+
+
+def _latest_base(spark: SparkSession, out_dir: str) -> tuple[str, int] | None:
+    """Path and last batch of the newest complete version; one that was cut off has no success marker."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/base/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    versions = [status.getPath().getParent().toString() for status in found]
+    return max(((path, int(path.rsplit(".", 1)[1])) for path in versions), key=lambda v: (v[1], v[0]), default=None)
+
+
+def _candidates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest base and the change sets that came after it."""
+    latest = _latest_base(spark, out_dir)
+    if latest is None:
+        raise ValueError(f"{out_dir} has no current table yet; seed it first")
+    base = spark.read.parquet(latest[0])
+    try:
+        changes = spark.read.parquet(f"{out_dir}/changes").where(F.col("batch") > latest[1]).drop("batch")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return base
+    return base.unionByName(changes)
+
+
 def seed_current(archive: DataFrame, out_dir: str) -> None:
-    """Writes the archive's candidates as the base of the current table (skipped if present)."""
-    archive_candidates(archive).write.mode("ignore").parquet(f"{out_dir}/base")
+    """Writes the archive as the first base of the current table, unless there is a complete one."""
+    if _latest_base(archive.sparkSession, out_dir) is None:
+        _write_base(archive_candidates(archive), out_dir, -1)
 
 
 def start_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -88,27 +126,24 @@ def start_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
     change set; the current table is the per-dr_no maximum of the base and
     all change sets under the precedence order.  That maximum does not
     depend on batch boundaries or on a batch being applied twice, so
-    restarts can neither lose nor double-apply a record.
+    restarts can neither lose nor double-apply a record.  Every
+    ``COMPACT_EVERY`` batches the change sets are merged into a new base, so
+    that readers never merge more than that many.
     """
     def sink(batch: DataFrame, epoch_id: int) -> None:
         parsed = parse_export_records(batch).where("is_valid")
         changes = (export_candidates(parsed.select("file_name", "record_no", "arrived_at", *REPORT_NAMES))
                    .groupBy("dr_no").agg(F.max("k").alias("k")))
         _write_epoch(changes, f"{out_dir}/changes", epoch_id)
+        if (epoch_id + 1) % COMPACT_EVERY == 0:
+            _write_base(_candidates(batch.sparkSession, out_dir), out_dir, epoch_id)
     return _run(landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(sink),
                 checkpoint_dir, available_now)
 
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current report table: base and change sets merged by dr_no."""
-    base = spark.read.parquet(f"{out_dir}/base")
-    try:
-        changes = spark.read.parquet(f"{out_dir}/changes").drop("batch")
-        base = base.unionByName(changes)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-    return merge_current(base)
+    """The current report table: base and later change sets merged by dr_no."""
+    return merge_current(_candidates(spark, out_dir))
 
 
 def compact_current(spark: SparkSession, out_dir: str, target: str) -> None:
@@ -152,36 +187,24 @@ def start_first_records(spark: SparkSession, landing_dir: str, out_dir: str, che
                         available_now: bool = True) -> StreamingQuery:
     """One row per report number, from its first (firearm) record, written to an append-only table.
 
-    Each micro-batch keeps its earliest record per dr_no (a grouped minimum
-    over ``(arrived_at, file_name, record_no)``) and drops report numbers
-    already emitted by earlier batches.  The emitted table is the record of
-    seen report numbers: batch ``n`` only consults batches before ``n``, so
-    a replayed batch rewrites the same rows and no report is emitted twice
-    across restarts.
+    Seen report numbers live in the checkpointed state store, each with its
+    first record: the smallest by batch time, then ``(arrived_at, file_name,
+    record_no)``.  A report is new when its first and its latest batch time are
+    the same.  A replayed batch has the time of its first run, so it writes the
+    same rows again, and the work of a batch does not grow with the history.
     """
-    folder = f"{out_dir}/first"
-
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        valid = with_typed_dates(parse_export_records(batch).where("is_valid"))
-        if firearm_only:
-            valid = valid.where(F.col("weapon_used_cd").between(100, 199))
-        order = F.struct("arrived_at", "file_name", "record_no", *[c for c in _FIRST_COLS if c not in
-                                                                 ("arrived_at", "file_name", "record_no")])
-        firsts = valid.groupBy("dr_no").agg(F.min(order).alias("r")).select(
-            *[F.col(f"r.{c}").alias(c) if c != "dr_no" else F.col("dr_no") for c in _FIRST_COLS])
-        seen = _seen_before(spark, folder, epoch_id)
-        _write_epoch(firsts.join(seen, "dr_no", "left_anti"), folder, epoch_id)
-    return _run(landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(sink),
-                checkpoint_dir, available_now)
-
-
-def _seen_before(spark: SparkSession, folder: str, epoch_id: int) -> DataFrame:
-    try:
-        return spark.read.parquet(folder).where(F.col("batch") < epoch_id).select("dr_no")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], "dr_no long")
-        raise
+    valid = with_typed_dates(parse_export_records(landing_stream(spark, landing_dir, files_per_batch))
+                             .where("is_valid"))
+    if firearm_only:
+        valid = valid.where(F.col("weapon_used_cd").between(100, 199))
+    order = ["batch_time", "arrived_at", "file_name", "record_no"]
+    firsts = (valid.withColumn("batch_time", F.current_timestamp()).groupBy("dr_no")
+              .agg(F.min(F.struct(*order, *[c for c in _FIRST_COLS if c not in order and c != "dr_no"])).alias("r"),
+                   F.max("batch_time").alias("latest"))
+              .where("r.batch_time = latest")
+              .select(*[F.col(f"r.{c}").alias(c) if c != "dr_no" else F.col("dr_no") for c in _FIRST_COLS]))
+    return _run(firsts.writeStream.outputMode("update")
+                .foreachBatch(lambda b, e: _write_epoch(b, f"{out_dir}/first", e)), checkpoint_dir, available_now)
 
 
 def first_records(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -193,7 +216,7 @@ def first_records(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_watermarked_daily_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                                    delay: str = LATE_REPORT_DELAY, files_per_batch: int = DEFAULT_FILES_PER_BATCH,
                                    available_now: bool = True) -> StreamingQuery:
-    """Distinct reports per area and report day, finalised once the watermark passes the day.
+    """Distinct reports per area and report day, updated as files arrive.
 
     Event time is the report day.  Records whose report day is more than
     ``delay`` behind the latest report day seen are dropped as too late,
@@ -211,9 +234,11 @@ def start_watermarked_daily_counts(spark: SparkSession, landing_dir: str, out_di
               .groupBy("area", "report_time")
               .agg(F.count(F.lit(1)).alias("n_reports"))
               .select("area", F.col("report_time").cast("date").alias("report_day"), "n_reports"))
-    return _run(counts.writeStream.outputMode("append")
+    return _run(counts.writeStream.outputMode("update")
                 .foreachBatch(lambda b, e: _write_epoch(b, f"{out_dir}/daily", e)), checkpoint_dir, available_now)
 
 
 def watermarked_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_epochs(spark, f"{out_dir}/daily", "area int, report_day date, n_reports bigint")
+    """The latest (largest, as counts only grow) value per key, of open days as well as closed ones."""
+    ups = _read_epochs(spark, f"{out_dir}/daily", "area int, report_day date, n_reports bigint")
+    return ups.groupBy("area", "report_day").agg(F.max("n_reports").alias("n_reports"))

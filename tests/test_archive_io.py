@@ -26,11 +26,12 @@ def test_partitioned_write_counts(spark, odd, tmp_path):
         ar.archive_partitioned_write(spark, odd, out_dir=out)
 
 
-def test_typed_scan_prunes(spark, odd, tmp_path):
-    df = ar.typed_archive_scan(spark, odd, out_dir=str(tmp_path / "scan"))
+def test_typed_scan_prunes(spark, odd):
+    df = ar.typed_archive_scan(spark, odd)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "year" in plan
-    assert "PushedFilters" in plan and "area" in plan
+    assert "In(area, [1,2,3])" in plan.split("PushedFilters")[1]
+    read = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert {c.split(":")[0] for c in read.split(",")} == set(ar.SCAN_COLUMNS)
     assert df.columns == ar.SCAN_COLUMNS
     rows = df.collect()
     assert rows and all(r.area in (1, 2, 3) and 2015 <= r.date_occ.year <= 2019 for r in rows)

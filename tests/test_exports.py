@@ -4,7 +4,11 @@ import csv
 import re
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from citybeat.plans import exports as ex
+from citybeat.sources.exports import EXPECTED_HEADER, header_matches, parse_export_records
+from citybeat.sources.tables import EXPORT_RECORD_SCHEMA, REPORT_NAMES
 
 INT_COLS = {"time_occ", "area", "rpt_dist_no", "crm_cd", "vict_age", "premis_cd", "weapon_used_cd",
             "crm_cd_1", "crm_cd_2", "crm_cd_3", "crm_cd_4"}
@@ -204,3 +208,46 @@ SQL_CASES = [
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_matches_reference_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def _record(**changes):
+    """A valid export record, made up for the test, with some raw fields replaced."""
+    fields = {"dr_no": "200100001", "date_rptd": "01/02/2020 12:00:00 AM", "date_occ": "01/01/2020 12:00:00 AM", "time_occ": "5",
+              "area": "1", "area_name": "Central", "crm_cd": "310", "lat": "34.05", "lon": "-118.25"} | changes
+    return ",".join(fields.get(name, "") for name in REPORT_NAMES)
+
+
+def test_field_splitting(spark):
+    cases = {
+        _record(area_name='"Cen"tral'): "bad_value",          # text after a closing quote
+        _record(area_name='Cen "x" tral'): None,
+        _record(area_name='"Cen,""t""\nral"'): None,
+        _record(dr_no=""): "bad_value",                        # an empty first field is still a field
+        _record(lon=""): None,                                 # so is an empty last one
+        "," + _record(): "field_count",
+        _record() + ",": "field_count",
+        _record()[:-len(",-118.25")]: "field_count",
+        _record(area_name='"Central'): "unbalanced_quote",
+        " \t": "empty",
+    }
+    rows = [("exports/2020-01-06/extract-a.csv", i + 2, datetime(2020, 1, 6), text) for i, text in enumerate(cases)]
+    parsed = parse_export_records(spark.createDataFrame(rows, EXPORT_RECORD_SCHEMA)).collect()
+    assert {r.record: r.reason for r in parsed} == cases
+    names = {r.area_name for r in parsed if r.is_valid}
+    assert names == {'Cen "x" tral', 'Cen,"t"\nral', "Central"}
+
+
+def test_header_with_white_space_matches(spark):
+    header = "\t" + EXPECTED_HEADER.lower().replace(",", " , ") + "\r"
+    exact, loose = header_matches(F.lit(header))
+    assert tuple(spark.range(1).select(exact, loose).first()) == (False, True)
+
+
+def test_late_files_count_overtaken_ones(spark, tmp_path):
+    # (week, day of arrival): the first file lands after two later weeks, the third after one.
+    files = [("2020-01-06", 30), ("2020-01-13", 14), ("2020-01-20", 29), ("2020-01-27", 28), ("2020-02-03", 30), ("2020-01-13", 14)]
+    rows = [(f"exports/{week}/extract-{i}.csv", 1, datetime(2020, 1, day), "x") for i, (week, day) in enumerate(files)]
+    spark.createDataFrame(rows, EXPORT_RECORD_SCHEMA).write.parquet(str(tmp_path / "export_records.parquet"))
+    got = {(r.file_name, r.n_overtaken) for r in ex.late_file_audit(spark, str(tmp_path)).collect()}
+    want = {(a[0], n) for a, (week, day) in zip(rows, files) if (n := sum(w > week and d < day for w, d in files))}
+    assert got == want and len(want) == 2
