@@ -32,7 +32,7 @@ HELD_OUT_OF = 10
 RAREST = 1 << 24
 # Contexts are dealt by their last bytes, so that each task has all longer ones.
 DEALT_BY = 3
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
 SMOOTHING = 0.1
 PARTS = "kind string, chunk string, bucket int, arrays binary"
 SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
