@@ -11,18 +11,17 @@ them, so no vocabulary is ever held in one place.
 
 from __future__ import annotations
 
-import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citybeat.llm.arrays import pack, unpack
 from citybeat.llm.byte_model import BLOCK, ORDER, ByteModel, shares, strings, suffixes
 from citybeat.llm.tables import read_table, stored
 
@@ -39,14 +38,6 @@ SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, tra
           "base_score double, score double")
 
 
-def _pack(**arrays) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(arrays, protocol=5))
-
-
-def _unpack(data: bytes) -> dict:
-    return pickle.loads(zstandard.ZstdDecompressor().decompress(data))
-
-
 def lm_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
@@ -76,7 +67,7 @@ def train(texts: DataFrame, buckets: int) -> ByteModel:
     n = texts.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
     levels = (texts.mapInArrow(lambda batches: _byte_strings(batches, buckets), "bucket int, arrays binary")
               .groupBy("bucket").applyInArrow(lambda table: _levels(table, n / RAREST), "arrays binary"))
-    return ByteModel.joined([_unpack(bytes(r["arrays"])) for r in levels.collect()], DEALT_BY)
+    return ByteModel.joined([unpack(bytes(r["arrays"])) for r in levels.collect()], DEALT_BY)
 
 
 def _byte_strings(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -89,7 +80,7 @@ def _byte_strings(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
     bucket = _spread(suffixes(grams >> np.uint64(8), DEALT_BY), buckets)
     order = np.argsort(bucket, kind="stable")
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = [_pack(steps=np.diff(grams[order[i:j]], prepend=np.uint64(0)), counts=counts[order[i:j]])
+    rows = [pack(steps=np.diff(grams[order[i:j]], prepend=np.uint64(0)), counts=counts[order[i:j]])
             for i, j in zip(edges, edges[1:])]
     yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array(rows, pa.binary())],
                                      names=["bucket", "arrays"])
@@ -97,7 +88,7 @@ def _byte_strings(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
 
 def _levels(table: pa.Table, rarest: float) -> pa.Table:
     """One bucket's part of the trie, from the longest contexts down to those it was dealt by."""
-    parts = [_unpack(a.as_py()) for a in table["arrays"]]
+    parts = [unpack(a.as_py()) for a in table["arrays"]]
     grams, at = np.unique(np.concatenate([np.cumsum(p["steps"], dtype=np.uint64) for p in parts]), return_inverse=True)
     seen = np.bincount(at, np.concatenate([p["counts"] for p in parts]), len(grams))
     counts, levels = seen, {}
@@ -108,7 +99,7 @@ def _levels(table: pa.Table, rarest: float) -> pa.Table:
             seen = np.bincount(at, seen, len(grams))
         kept = seen >= rarest
         levels[order] = grams[kept], shares(grams, counts)[kept]
-    return pa.table({"arrays": pa.array([_pack(levels=levels)], pa.binary())})
+    return pa.table({"arrays": pa.array([pack(levels=levels)], pa.binary())})
 
 
 def _spread(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -150,9 +141,9 @@ def _read(batches: Iterator[pa.RecordBatch], model: ByteModel, buckets: int) ->
         order = np.argsort(bucket, kind="stable")
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
         chunk = f"{TaskContext.get().partitionId()}-{i}"
-        rows = [("texts", chunk, None, _pack(doc_id=docs["doc_id"], held_out=docs["held_out"], tokens=tokens,
+        rows = [("texts", chunk, None, pack(doc_id=docs["doc_id"], held_out=docs["held_out"], tokens=tokens,
                                              lengths=lengths, score=model.scores(docs["text"])))]
-        rows += [("words", chunk, b, _pack(word=order[i:j].astype(np.uint32), hash=hashes[order[i:j]], count=counts[order[i:j]]))
+        rows += [("words", chunk, b, pack(word=order[i:j].astype(np.uint32), hash=hashes[order[i:j]], count=counts[order[i:j]]))
                  for b, (i, j) in enumerate(zip(edges, edges[1:]))]
         for row in rows:
             yield _part(*row)
@@ -165,11 +156,11 @@ def _part(kind: str, chunk: str, bucket: int | None, arrays: bytes) -> pa.Record
 
 def _count_words(table: pa.Table) -> pa.Table:
     """How often each chunk's words of one bucket occur in all training texts."""
-    parts = [_unpack(a.as_py()) for a in table["arrays"]]
+    parts = [unpack(a.as_py()) for a in table["arrays"]]
     distinct, at = np.unique(np.concatenate([p["hash"] for p in parts]), return_inverse=True)
     counts = np.bincount(at, np.concatenate([p["count"] for p in parts]), len(distinct)).astype(np.int64)
     edges = np.cumsum([0] + [len(p["hash"]) for p in parts])
-    answers = [_pack(word=p["word"], count=counts[at[i:j]]) for p, i, j in zip(parts, edges, edges[1:])]
+    answers = [pack(word=p["word"], count=counts[at[i:j]]) for p, i, j in zip(parts, edges, edges[1:])]
     first = np.arange(len(parts)) == 0
     return pa.table({"kind": ["counts"] * len(parts), "chunk": table["chunk"], "bucket": table["bucket"],
                      "arrays": pa.array(answers, pa.binary()), "tokens": first * counts.sum(),
@@ -179,7 +170,7 @@ def _count_words(table: pa.Table) -> pa.Table:
 def _score_chunk(table: pa.Table, n: int, types: int) -> pa.Table:
     parts = {"texts": [], "counts": []}
     for kind, arrays in zip(table["kind"], table["arrays"]):
-        parts[kind.as_py()].append(_unpack(arrays.as_py()))
+        parts[kind.as_py()].append(unpack(arrays.as_py()))
     docs, = parts["texts"]
     counts = np.zeros(sum(len(p["word"]) for p in parts["counts"]), np.int64)
     for p in parts["counts"]:
