@@ -1,11 +1,14 @@
 """Command-line entry for spark-submit.
 
-    spark-submit citybeat/cli.py convert --csv NAME=PATH [--csv NAME=PATH ...] --out OUT_ROOT
+    spark-submit citybeat/cli.py convert --csv NAME=PATH [--schema NAME=DDL] [--partition-by NAME=COLUMN,...]
+                                         [--multiline] [--csv ...] --out OUT_ROOT
     spark-submit citybeat/cli.py nightly --tables TABLE_ROOT --out OUT_DIR
     spark-submit citybeat/cli.py report NAME --tables TABLE_ROOT --out OUT_DIR
 
-``convert`` turns CSV datasets (text columns, header row) into Parquet
-folders under ``OUT_ROOT`` and prints the row count of each.  ``nightly``
+``convert`` turns CSV datasets with a header row into Parquet folders under
+``OUT_ROOT`` and prints the row count of each.  Columns are text unless a
+schema such as ``reports='dr_no BIGINT, area INT'`` gives their types;
+``--multiline`` allows line breaks in quoted fields.  ``nightly``
 runs the export conversion, the current-table refresh and the standard
 reports.  ``report`` writes one report, by the name of its function in
 ``citybeat.plans``, as Parquet.
@@ -14,34 +17,47 @@ reports.  ``report`` writes one report, by the name of its function in
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
 import sys
 
 if __package__ in (None, ""):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from pyspark.sql import SparkSession
+from pyspark.sql import types as T
+
 from citybeat.plans import (approx, archive, calendar_reports, current, exports, geo_reports, models,
-                            near_repeat, nightly, profile_reports, quality, zips)
+                            geocoding, near_repeat, nightly, profile_reports, quality, restatement, zips)
 from citybeat.session import build_session
 from citybeat.sources.files import csv_to_parquet
 
 REPORT_MODULES = [calendar_reports, profile_reports, quality, zips, geo_reports, exports, archive, current,
-                  approx, models, near_repeat]
+                  approx, models, near_repeat, restatement, geocoding]
 
 
 def find_report(name: str):
     for module in REPORT_MODULES:
-        job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_"):
+        job = vars(module).get(name)
+        # A report is a function of its module that takes a session and a table root.
+        if inspect.isfunction(job) and job.__module__ == module.__name__ \
+                and list(inspect.signature(job).parameters)[:2] == ["spark", "root"]:
             return job
     raise SystemExit(f"unknown report {name!r}")
 
 
-def main(argv: list[str] | None = None) -> None:
+def _by_name(items: list[str] | None) -> dict[str, str]:
+    return {name: value for name, _, value in (item.partition("=") for item in items or [])}
+
+
+def parse(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="citybeat")
     sub = parser.add_subparsers(dest="command", required=True)
     conv = sub.add_parser("convert", help="convert CSV datasets to Parquet")
     conv.add_argument("--csv", action="append", required=True, metavar="NAME=PATH")
+    conv.add_argument("--schema", action="append", metavar="NAME=DDL")
+    conv.add_argument("--partition-by", action="append", metavar="NAME=COLUMN,...")
+    conv.add_argument("--multiline", action="store_true")
     conv.add_argument("--out", required=True)
     night = sub.add_parser("nightly", help="conversion, current table and standard reports")
     night.add_argument("--tables", required=True)
@@ -50,19 +66,27 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("name")
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out", required=True)
-    args = parser.parse_args(argv)
+    return parser.parse_args(argv)
 
-    spark = build_session()
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.command == "convert":
-        datasets = {}
-        for item in args.csv:
-            name, _, path = item.partition("=")
-            datasets[name] = {"paths": path}
+        schemas, partitions = _by_name(args.schema), _by_name(args.partition_by)
+        datasets = {name: {"paths": path, "options": {"multiline": args.multiline},
+                           "schema": T.StructType.fromDDL(schemas[name]) if name in schemas else None,
+                           "partition_by": partitions[name].split(",") if name in partitions else []}
+                    for name, path in _by_name(args.csv).items()}
         csv_to_parquet(spark, datasets, args.out).show(truncate=False)
     elif args.command == "nightly":
         nightly.nightly_report_run(spark, args.tables, out_dir=args.out).show(truncate=False)
     else:
         find_report(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
+
+
+def main() -> None:
+    args = parse()
+    spark = build_session()
+    run(spark, args)
     spark.stop()
 
 
