@@ -10,6 +10,8 @@ factor per context.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 
 ORDER = 5
@@ -51,14 +53,18 @@ def shares(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class ByteModel:
     """Levels from order 0 up; each is (strings, log10 probabilities, contexts, log10 factors)."""
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        """``levels`` has, for each order from 0, sorted strings and their shares of their contexts."""
-        self.levels = []
-        for order, (grams, share) in enumerate(levels):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], below: ByteModel | None = None):
+        """``levels`` has, for each order from 0, sorted strings and their shares of their contexts.
+
+        With a model ``below`` they are the orders that follow its own, and may
+        be those of some contexts only.
+        """
+        self.levels = list(below.levels) if below else []
+        for order, (grams, share) in enumerate(levels, len(self.levels)):
             starts, sizes = contexts(grams)
             if order:
-                below = self.levels[-1]
-                low = 10.0 ** below[1][np.searchsorted(below[0], suffixes(grams, order))]
+                shorter = self.levels[-1]
+                low = 10.0 ** shorter[1][np.searchsorted(shorter[0], suffixes(grams, order))]
             else:
                 low = np.full(len(grams), 1 / 256)
             if len(grams):
@@ -70,21 +76,6 @@ class ByteModel:
             self.levels.append((grams, np.log10(share).astype(np.float32), grams[starts] >> np.uint64(8),
                                 factor.astype(np.float32)))
 
-    @classmethod
-    def joined(cls, parts: list[dict], lowest: int) -> "ByteModel":
-        """The model whose orders from ``lowest`` up come in parts; the lower ones follow from them."""
-        levels = []
-        for order in range(lowest, ORDER + 1):
-            grams, share = (np.concatenate([p["levels"][order][i] for p in parts] or [np.empty(0, kind)])
-                            for i, kind in enumerate((np.uint64, np.float64)))
-            sort = np.argsort(grams)
-            levels.append((grams[sort], share[sort]))
-        grams = levels[0][0]
-        for order in range(lowest - 1, -1, -1):
-            grams, counts = np.unique(suffixes(grams, order + 1), return_counts=True)
-            levels.insert(0, (grams, shares(grams, counts)))
-        return cls(levels)
-
     def log10(self, packed: np.ndarray) -> np.ndarray:
         """Log probability of the last byte of each string after the others."""
         out, todo = np.zeros(len(packed)), np.arange(len(packed))
@@ -104,27 +95,45 @@ class ByteModel:
         return out
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each text with its end; every distinct string is looked up once per block."""
-        total, start = np.zeros(len(texts)), 0
-        while start < len(texts):
-            end, size = start, 0
-            while end < len(texts) and (end == start or size + len(texts[end]) < BLOCK):
-                size += len(texts[end]) + 1
-                end += 1
-            if end == start + 1 and len(texts[start]) > BLOCK:
-                total[start] = self._long(texts[start])
-            else:
-                distinct, at = np.unique(strings(texts[start:end]), return_inverse=True)
-                lengths = np.fromiter((len(t) + 1 for t in texts[start:end]), np.int64, end - start)
-                total[start:end] = np.add.reduceat(self.log10(distinct)[at], np.cumsum(lengths) - lengths)
-            start = end
-        return total
-
-    def _long(self, text: bytes) -> float:
-        """A text beyond the block size, in parts that overlap by the context."""
-        total = 0.0
-        for i in range(0, len(text), BLOCK):
-            packed = strings([text[max(i - ORDER, 0):i + BLOCK]])
-            packed = packed[ORDER if i else 0:]
-            total += float(self.log10(packed if i + BLOCK >= len(text) else packed[:-1]).sum())
-        return total
+        return scores(texts, self.log10)
+
+
+def levels_down(grams: np.ndarray, counts: np.ndarray, order: int, lowest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Strings and shares of the orders from ``lowest`` to ``order``, of which sorted strings and counts are given."""
+    levels = [(grams, shares(grams, counts))]
+    for shorter in range(order - 1, lowest - 1, -1):
+        # A shorter context counts a symbol once for each longer one that it followed in.
+        grams, counts = np.unique(suffixes(grams, shorter + 1), return_counts=True)
+        levels.insert(0, (grams, shares(grams, counts)))
+    return levels
+
+
+def pieces(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Strings of the texts by blocks: the first text's index, how many strings each text has, and these.
+
+    A text beyond the block size comes in several pieces.
+    """
+    start = 0
+    while start < len(texts):
+        end, size = start, 0
+        while end < len(texts) and (end == start or size + len(texts[end]) < BLOCK):
+            size += len(texts[end]) + 1
+            end += 1
+        if end == start + 1 and len(texts[start]) > BLOCK:
+            text = texts[start]
+            for i in range(0, len(text), BLOCK):
+                packed = strings([text[max(i - ORDER, 0):i + BLOCK]])[ORDER if i else 0:]
+                packed = packed if i + BLOCK >= len(text) else packed[:-1]
+                yield start, np.array([len(packed)]), packed
+        else:
+            yield start, np.fromiter((len(t) + 1 for t in texts[start:end]), np.int64, end - start), strings(texts[start:end])
+        start = end
+
+
+def scores(texts: list[bytes], log10: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Log10 probability of each text with its end; every distinct string is looked up once per block."""
+    total = np.zeros(len(texts))
+    for start, lengths, packed in pieces(texts):
+        distinct, at = np.unique(packed, return_inverse=True)
+        total[start:start + len(lengths)] += np.add.reduceat(log10(distinct)[at], np.cumsum(lengths) - lengths)
+    return total

@@ -5,14 +5,16 @@ prediction by partial matching, whose log probability is the score, and word
 frequencies, which give a base score to compare with.
 
 Counts are gathered by chunks of documents as packed arrays and summed by
-context (bytes) or word hash.  Word counts go back to the chunks that asked for
-them, so no vocabulary is ever held in one place.
+context (bytes) or word hash.  Log probabilities and word counts go back to the
+chunks that asked for them, so neither the model nor a vocabulary is ever held
+in one place.  Only contexts of up to two bytes, whose number has a bound, are
+sent to all tasks.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citybeat.llm.arrays import pack, unpack
-from citybeat.llm.byte_model import BLOCK, ORDER, ByteModel, shares, strings, suffixes
+from citybeat.llm.byte_model import ORDER, ByteModel, levels_down, pieces, scores, suffixes
 from citybeat.llm.tables import read_table, stored
 
 HELD_OUT_OF = 10
-# Strings of bytes rarer than one in this many training bytes are left to shorter
-# contexts.  No level of the broadcast model can have more strings than this.
-RAREST = 1 << 24
 # Contexts are dealt by their last bytes, so that each task has all longer ones.
 DEALT_BY = 3
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 24
 SMOOTHING = 0.1
 PARTS = "kind string, chunk string, bucket int, arrays binary"
 SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
@@ -51,107 +50,132 @@ def lm_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), held_out.alias("held_out"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = docs.sparkSession.sparkContext.broadcast(train(docs.where("NOT held_out").select("text"), buckets))
-    parts = stored(docs.mapInArrow(lambda batches: _read(batches, model.value, buckets), PARTS), "scored-chunks")
+    parts = stored(docs.mapInArrow(lambda batches: _read(batches, buckets), PARTS), "text-chunks")
     counts = stored(parts.where("kind = 'words'").groupBy("bucket").applyInArrow(
         _count_words, PARTS + ", tokens bigint, types bigint"), "word-counts")
     total = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
-    return (parts.where("kind = 'texts'").union(counts.select(*parts.columns)).groupBy("chunk")
+    strings = parts.where("kind = 'strings'").groupBy("bucket")
+    short = docs.sparkSession.sparkContext.broadcast(
+        _short_contexts(r["arrays"] for r in strings.applyInArrow(_shortened, "arrays binary").collect()))
+    logs = strings.applyInArrow(lambda table: _string_logs(table, short.value), PARTS)
+    return (parts.where("kind = 'texts'").union(counts.select(*parts.columns)).union(logs).groupBy("chunk")
             .applyInArrow(lambda table: _score_chunk(table, *total), SCORES))
 
 
-# -- the byte model ----------------------------------------------------------
+def _read(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each chunk of documents: the texts, and the distinct words and byte strings by bucket."""
+    for i, docs in enumerate(_chunks(batches)):
+        chunk = f"{TaskContext.get().partitionId()}-{i}"
+        yield _part("texts", chunk, None, pack(**docs))
+        for bucket, arrays in enumerate(_words_by_bucket(docs, buckets)):
+            yield _part("words", chunk, bucket, arrays)
+        for bucket, arrays in enumerate(_strings_by_bucket(docs, buckets)):
+            yield _part("strings", chunk, bucket, arrays)
 
-def train(texts: DataFrame, buckets: int) -> ByteModel:
-    """The byte model of all texts."""
-    n = texts.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
-    levels = (texts.mapInArrow(lambda batches: _byte_strings(batches, buckets), "bucket int, arrays binary")
-              .groupBy("bucket").applyInArrow(lambda table: _levels(table, n / RAREST), "arrays binary"))
-    return ByteModel.joined([unpack(bytes(r["arrays"])) for r in levels.collect()], DEALT_BY)
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
+    """The rows of Arrow batches, regrouped by the bytes of their texts."""
+    columns = ("doc_id", "held_out", "text")
+    chunk, total = {c: [] for c in columns}, 0
+    for batch in batches:
+        for row in zip(*(batch.column(batch.schema.get_field_index(c)) for c in columns)):
+            for column, value in zip(columns, row):
+                chunk[column].append(value.as_py())
+            total += len(chunk["text"][-1])
+            if total >= CHUNK_BYTES:
+                yield chunk
+                chunk, total = {c: [] for c in columns}, 0
+    if chunk["text"]:
+        yield chunk
 
-def _byte_strings(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Counts of this task's byte strings, by bucket of their context's end."""
-    grams, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for texts in _blocks(batches, "text"):
-        new, n = np.unique(strings(texts["text"]), return_counts=True)
-        grams, at = np.unique(np.concatenate([grams, new]), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([counts, n]), len(grams)).astype(np.int64)
-    bucket = _spread(suffixes(grams >> np.uint64(8), DEALT_BY), buckets)
+
+def _part(kind: str, chunk: str, bucket: int | None, arrays: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([chunk]), pa.array([bucket], pa.int32()),
+                                       pa.array([arrays], pa.binary())], names=["kind", "chunk", "bucket", "arrays"])
+
+
+def _dealt(keys: np.ndarray, buckets: int) -> Iterator[np.ndarray]:
+    """For each bucket, where its keys are."""
+    bucket = _spread(keys, buckets)
     order = np.argsort(bucket, kind="stable")
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = [pack(steps=np.diff(grams[order[i:j]], prepend=np.uint64(0)), counts=counts[order[i:j]])
-            for i, j in zip(edges, edges[1:])]
-    yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array(rows, pa.binary())],
-                                     names=["bucket", "arrays"])
+    return (order[i:j] for i, j in zip(edges, edges[1:]))
+
 
+def _spread(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
 
-def _levels(table: pa.Table, rarest: float) -> pa.Table:
-    """One bucket's part of the trie, from the longest contexts down to those it was dealt by."""
+
+# -- the byte model ----------------------------------------------------------
+
+def _strings_by_bucket(docs: dict[str, list], buckets: int) -> Iterator[bytes]:
+    """A chunk's byte strings by their context's end, with their counts in training texts."""
+    grams, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for held_out in (False, True):
+        for _, _, packed in pieces([t for t, held in zip(docs["text"], docs["held_out"]) if held == held_out]):
+            new, n = np.unique(packed, return_counts=True)
+            grams, at = np.unique(np.concatenate([grams, new]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([counts, n * (not held_out)]), len(grams)).astype(np.int64)
+    for at in _dealt(suffixes(grams >> np.uint64(8), DEALT_BY), buckets):
+        yield pack(steps=np.diff(grams[at], prepend=np.uint64(0)), counts=counts[at].astype(np.uint32))
+
+
+def _summed(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """One bucket's strings: those of each chunk, and all distinct ones of training texts with their counts."""
     parts = [unpack(a.as_py()) for a in table["arrays"]]
-    grams, at = np.unique(np.concatenate([np.cumsum(p["steps"], dtype=np.uint64) for p in parts]), return_inverse=True)
-    seen = np.bincount(at, np.concatenate([p["counts"] for p in parts]), len(grams))
-    counts, levels = seen, {}
-    for order in range(ORDER, DEALT_BY - 1, -1):
-        if order < ORDER:
-            # A shorter context counts a symbol once for each longer one that it followed in.
-            grams, at, counts = np.unique(suffixes(grams, order + 1), return_inverse=True, return_counts=True)
-            seen = np.bincount(at, seen, len(grams))
-        kept = seen >= rarest
-        levels[order] = grams[kept], shares(grams, counts)[kept]
-    return pa.table({"arrays": pa.array([pack(levels=levels)], pa.binary())})
+    asked = [np.cumsum(p["steps"], dtype=np.uint64) for p in parts]
+    grams, at = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(at, np.concatenate([p["counts"] for p in parts]), len(grams)).astype(np.int64)
+    return asked, grams[counts > 0], counts[counts > 0]
 
 
-def _spread(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+def _shortened(table: pa.Table) -> pa.Table:
+    """The strings one byte shorter than those dealt out, and after how many of this bucket's contexts each was seen."""
+    _, grams, _ = _summed(table)
+    short, counts = np.unique(suffixes(np.unique(suffixes(grams, DEALT_BY + 1)), DEALT_BY), return_counts=True)
+    return pa.table({"arrays": pa.array([pack(strings=short.astype(np.uint32), counts=counts.astype(np.uint16))], pa.binary())})
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], *columns: str, size: int = BLOCK) -> Iterator[dict[str, list]]:
-    """The rows of Arrow batches, regrouped by the bytes of their texts."""
-    block, total = {c: [] for c in columns}, 0
-    for batch in batches:
-        values = [batch.column(batch.schema.get_field_index(c)) for c in columns]
-        for row in zip(*values):
-            for column, value in zip(columns, row):
-                block[column].append(value.as_py())
-            total += len(block["text"][-1])
-            if total >= size:
-                yield block
-                block, total = {c: [] for c in columns}, 0
-    if block["text"]:
-        yield block
+def _short_contexts(buckets: Iterable[bytes]) -> ByteModel:
+    """The orders below those dealt out."""
+    counts = np.zeros(1 << 8 * DEALT_BY, np.int64)
+    for arrays in buckets:
+        part = unpack(bytes(arrays))
+        counts[part["strings"]] += part["counts"]
+    grams = np.flatnonzero(counts)
+    return ByteModel(levels_down(grams.astype(np.uint64), counts[grams], DEALT_BY - 1, 0))
+
+
+def _string_logs(table: pa.Table, short: ByteModel) -> pa.Table:
+    """The log probabilities of each chunk's strings of one bucket, which has all longer contexts they need."""
+    asked, grams, counts = _summed(table)
+    model = ByteModel(levels_down(grams, counts, ORDER, DEALT_BY), short)
+    answers = [pack(steps=np.diff(a, prepend=np.uint64(0)), logs=model.log10(a).astype(np.float32)) for a in asked]
+    return pa.table({"kind": ["logs"] * len(asked), "chunk": table["chunk"], "bucket": table["bucket"],
+                     "arrays": pa.array(answers, pa.binary())})
 
 
 # -- word frequencies --------------------------------------------------------
 
-def _read(batches: Iterator[pa.RecordBatch], model: ByteModel, buckets: int) -> Iterator[pa.RecordBatch]:
-    """For each chunk of documents: their scores and tokens, and the distinct words by bucket."""
-    for i, docs in enumerate(_blocks(batches, "doc_id", "held_out", "text", size=CHUNK_BYTES)):
-        ids = defaultdict()
-        ids.default_factory = ids.__len__
+def _tokens(texts: list[bytes]) -> tuple[dict[bytes, int], np.ndarray, np.ndarray]:
+    """The distinct words in order of appearance, the number of each token's word, and the tokens of each text."""
+    ids = defaultdict()
+    ids.default_factory = ids.__len__
+    tokens = []
+    for text in texts:
         # A lone line feed cannot be a word, so it stands for the end of a text.
-        split = [text.lower().split() + [b"\n"] for text in docs["text"]]
-        tokens = np.concatenate([np.fromiter(map(ids.__getitem__, words), np.uint32, len(words)) for words in split])
-        lengths = np.fromiter(map(len, split), np.int64, len(split))
-        del split
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, ids), np.uint64, len(ids))
-        training = np.repeat(~np.array(docs["held_out"]), lengths)
-        counts = np.bincount(tokens[training], minlength=len(ids))
-        bucket = _spread(hashes, buckets)
-        order = np.argsort(bucket, kind="stable")
-        edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        chunk = f"{TaskContext.get().partitionId()}-{i}"
-        rows = [("texts", chunk, None, pack(doc_id=docs["doc_id"], held_out=docs["held_out"], tokens=tokens,
-                                             lengths=lengths, score=model.scores(docs["text"])))]
-        rows += [("words", chunk, b, pack(word=order[i:j].astype(np.uint32), hash=hashes[order[i:j]], count=counts[order[i:j]]))
-                 for b, (i, j) in enumerate(zip(edges, edges[1:]))]
-        for row in rows:
-            yield _part(*row)
+        found = text.lower().split() + [b"\n"]
+        tokens.append(np.fromiter(map(ids.__getitem__, found), np.uint32, len(found)))
+    return ids, np.concatenate(tokens), np.fromiter(map(len, tokens), np.int64, len(tokens))
 
 
-def _part(kind: str, chunk: str, bucket: int | None, arrays: bytes) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([chunk]), pa.array([bucket], pa.int32()),
-                                       pa.array([arrays], pa.binary())], names=["kind", "chunk", "bucket", "arrays"])
+def _words_by_bucket(docs: dict[str, list], buckets: int) -> Iterator[bytes]:
+    """A chunk's distinct words by hash, with their counts in training texts."""
+    ids, tokens, lengths = _tokens(docs["text"])
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, ids), np.uint64, len(ids))
+    counts = np.bincount(tokens[np.repeat(~np.array(docs["held_out"]), lengths)], minlength=len(ids))
+    for at in _dealt(hashes, buckets):
+        yield pack(word=at.astype(np.uint32), hash=hashes[at], count=counts[at])
 
 
 def _count_words(table: pa.Table) -> pa.Table:
@@ -167,21 +191,28 @@ def _count_words(table: pa.Table) -> pa.Table:
                      "types": first * np.count_nonzero(counts)})
 
 
+# -- scores ------------------------------------------------------------------
+
 def _score_chunk(table: pa.Table, n: int, types: int) -> pa.Table:
-    parts = {"texts": [], "counts": []}
+    parts = {"texts": [], "counts": [], "logs": []}
     for kind, arrays in zip(table["kind"], table["arrays"]):
         parts[kind.as_py()].append(unpack(arrays.as_py()))
     docs, = parts["texts"]
-    counts = np.zeros(sum(len(p["word"]) for p in parts["counts"]), np.int64)
+    grams = np.concatenate([np.cumsum(p["steps"], dtype=np.uint64) for p in parts["logs"]])
+    order = np.argsort(grams)
+    grams, string_logs = grams[order], np.concatenate([p["logs"] for p in parts["logs"]])[order].astype(np.float64)
+    score = scores(docs["text"], lambda packed: string_logs[np.searchsorted(grams, packed)])
+    ids, tokens, lengths = _tokens(docs["text"])
+    counts = np.zeros(len(ids), np.int64)
     for p in parts["counts"]:
         counts[p["word"]] = p["count"]
-    starts = np.cumsum(docs["lengths"]) - docs["lengths"]
-    logs = np.log10((counts + SMOOTHING) / (n + SMOOTHING * (types + 1)))
+    starts = np.cumsum(lengths) - lengths
+    word_logs = np.log10((counts + SMOOTHING) / (n + SMOOTHING * (types + 1)))
     return pa.table({
         "doc_id": pa.array(docs["doc_id"], pa.int64()), "held_out": pa.array(docs["held_out"], pa.bool_()),
-        "n_tokens": docs["lengths"], "n_known": np.add.reduceat((counts > 0)[docs["tokens"]].astype(np.int64), starts),
+        "n_tokens": lengths, "n_known": np.add.reduceat((counts > 0)[tokens].astype(np.int64), starts),
         "train_tokens": np.full(len(starts), n, np.int64),
-        "base_score": np.add.reduceat(logs[docs["tokens"]], starts), "score": docs["score"]})
+        "base_score": np.add.reduceat(word_logs[tokens], starts), "score": score})
 
 
 def document_lm_scores(spark: SparkSession, table_root: str) -> DataFrame:

@@ -113,6 +113,20 @@ def test_long_texts_score_like_short_blocks(monkeypatch):
     assert np.allclose(model.scores([text, b"", b"abra"]), whole)
 
 
+def test_rare_strings_count_in_a_large_corpus(spark):
+    # Made-up words. Most strings of the last texts are seen once in 18 MB.
+    r = random.Random(3)
+    prose = lambda n: " ".join("".join(r.choice("abcdefghiklmnoprstuvwz") for _ in range(5)) for _ in range(n))
+    common = prose(1000) * 50
+    texts = [common] * 66 + [prose(200) for _ in range(20)]
+    held = [zlib.crc32(str(i).encode()) % 10 == 0 for i in range(len(texts))]
+    want = model_of([t.encode() for t, h in zip(texts, held) if not h]).scores([t.encode() for t in texts])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {s.doc_id: s.score for s in lm_scoring.lm_scores(docs).collect()}
+    assert sum(len(t) for t, h in zip(texts, held) if not h) > 1 << 24
+    assert np.allclose([got[i] for i in range(len(texts))], want, rtol=1e-5)
+
+
 def test_scores_beat_word_frequencies_on_held_out_texts(spark):
     # Every word is followed by one of three, which word frequencies cannot know.
     r = random.Random(8)
