@@ -27,6 +27,19 @@ def test_page_texts(spark):
     assert all(r.n_chars == len(r.text) for r in got.values()) and got[0].url == pages[0][1]
 
 
+def extracted(spark, pages):
+    rows = [(i, f"http://example.org/{i}", html) for i, html in enumerate(pages)]
+    return {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    # Made-up pages: copies of one long article, with other scripts and one edited line, among short articles.
+    long = [[f"line {k}" if k != i % 12 or i < 4 else f"edited {i}" for k in range(13)] for i in range(10)]
+    articles = long + [[f"own {i} {k}" for k in range(4)] for i in range(12)]
+    pages = [f"<script>{i}</script><article>" + "".join(f"<p>{t}</p>" for t in a) + "</article>" for i, a in enumerate(articles)]
+    assert extracted(spark, pages) == {i: "\n".join(a) for i, a in enumerate(articles)}
+
+
 def test_page_texts_of_empty_table(spark):
     assert page_text.page_texts(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
