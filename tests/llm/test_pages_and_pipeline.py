@@ -40,6 +40,18 @@ def test_copies_of_an_article_are_no_template(spark):
     assert extracted(spark, pages) == {i: "\n".join(a) for i, a in enumerate(articles)}
 
 
+def test_each_layout_has_its_template(spark):
+    # Made-up pages of one site with two layouts, each with its own notice, and empty ones.
+    news = [f"<article class=news><h1>News {i}</h1><p>Printed daily</p><p>text {i}</p></article>" for i in range(6)]
+    reviews = [f"<div class=review><h2>Review {i}</h2><div><p>Rated by readers</p></div><p>opinion {i}</p><p>Printed daily</p></div>"
+               .replace("<p>Printed daily</p>", "<p>Printed daily</p>" * (i == 0)) for i in range(6)]
+    got = extracted(spark, news + reviews + ["", None])
+    assert [got[i] for i in range(6)] == [f"News {i}\ntext {i}" for i in range(6)]
+    # The other layout's notice stays where it is part of a text.
+    assert [got[6 + i] for i in range(6)] == [f"Review {i}\nopinion {i}" + "\nPrinted daily" * (i == 0) for i in range(6)]
+    assert got[12] == got[13] == ""
+
+
 def test_page_texts_of_empty_table(spark):
     assert page_text.page_texts(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
