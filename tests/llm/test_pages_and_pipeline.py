@@ -33,9 +33,9 @@ def extracted(spark, pages):
 
 
 def test_copies_of_an_article_are_no_template(spark):
-    # Made-up pages: copies of one long article, with other scripts and one edited line, among short articles.
+    # Made-up pages: copies of one long article, with other scripts and one edited line, outnumber short articles.
     long = [[f"line {k}" if k != i % 12 or i < 4 else f"edited {i}" for k in range(13)] for i in range(10)]
-    articles = long + [[f"own {i} {k}" for k in range(4)] for i in range(12)]
+    articles = long + [[f"own {i} {k}" for k in range(4)] for i in range(6)]
     pages = [f"<script>{i}</script><article>" + "".join(f"<p>{t}</p>" for t in a) + "</article>" for i, a in enumerate(articles)]
     assert extracted(spark, pages) == {i: "\n".join(a) for i, a in enumerate(articles)}
 
