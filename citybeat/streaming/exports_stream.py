@@ -13,9 +13,6 @@ a failure replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citybeat.plans.current import archive_candidates, export_candidates, merge_current
 from citybeat.sources.exports import parse_export_records, with_typed_dates
 from citybeat.sources.tables import EXPORT_RECORD_SCHEMA, REPORT_NAMES
+from citybeat.streaming.merged_table import MergedTable
 
 DEFAULT_FILES_PER_BATCH = 4
 LATE_REPORT_DELAY = "14 days"
@@ -37,13 +35,13 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
             .parquet(landing_dir))
 
 
-def _run(writer, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def run_stream(writer, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     w = writer.option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
     return w.start()
 
 
-def _write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch={epoch_id}")
 
 
@@ -63,13 +61,13 @@ def start_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
     """Appends valid records to ``out_dir/reports`` and malformed ones to ``out_dir/quarantine``."""
     def sink(batch: DataFrame, epoch_id: int) -> None:
         parsed = parse_export_records(batch).cache()
-        _write_epoch(with_typed_dates(parsed.where("is_valid")).select("file_name", "record_no", *REPORT_NAMES),
+        write_batch(with_typed_dates(parsed.where("is_valid")).select("file_name", "record_no", *REPORT_NAMES),
                      f"{out_dir}/reports", epoch_id)
-        _write_epoch(parsed.where("NOT is_header AND NOT is_valid")
+        write_batch(parsed.where("NOT is_header AND NOT is_valid")
                      .select("file_name", "record_no", "arrived_at", "record", "reason"),
                      f"{out_dir}/quarantine", epoch_id)
         parsed.unpersist()
-    return _run(landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(sink),
+    return run_stream(landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(sink),
                 checkpoint_dir, available_now)
 
 
@@ -80,70 +78,41 @@ def ingested_reports(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- upsert
 
-COMPACT_EVERY = 16
-
-
-def _write_base(candidates: DataFrame, out_dir: str, through: int) -> None:
-    """A new version of the base, holding the winners up to batch ``through``."""
-    (candidates.groupBy("dr_no").agg(F.max("k").alias("k"))
-     .write.parquet(f"{out_dir}/base/{uuid.uuid4().hex}.{through}"))
-
+def _merge_candidates(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy("dr_no").agg(F.max("k").alias("k"))
 
-def _latest_base(spark: SparkSession, out_dir: str) -> tuple[str, int] | None:
-    """Path and last batch of the newest complete version; one that was cut off has no success marker."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/base/*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    versions = [status.getPath().getParent().toString() for status in found]
-    return max(((path, int(path.rsplit(".", 1)[1])) for path in versions), key=lambda v: (v[1], v[0]), default=None)
 
-
-def _candidates(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest base and the change sets that came after it."""
-    latest = _latest_base(spark, out_dir)
-    if latest is None:
-        raise ValueError(f"{out_dir} has no current table yet; seed it first")
-    base = spark.read.parquet(latest[0])
-    try:
-        changes = spark.read.parquet(f"{out_dir}/changes").where(F.col("batch") > latest[1]).drop("batch")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return base
-    return base.unionByName(changes)
+def _current(spark: SparkSession, out_dir: str) -> MergedTable:
+    return MergedTable(spark, out_dir, _merge_candidates)
 
 
 def seed_current(archive: DataFrame, out_dir: str) -> None:
-    """Writes the archive as the first base of the current table, unless there is a complete one."""
-    if _latest_base(archive.sparkSession, out_dir) is None:
-        _write_base(archive_candidates(archive), out_dir, -1)
+    """Writes the archive as the start of the current table, unless there is one."""
+    _current(archive.sparkSession, out_dir).seed(archive_candidates(archive))
 
 
 def start_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                  files_per_batch: int = DEFAULT_FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
     """Merges each micro-batch into the current table, keyed by dr_no.
 
-    A batch is reduced to its winning record per dr_no and written as a
-    change set; the current table is the per-dr_no maximum of the base and
-    all change sets under the precedence order.  That maximum does not
-    depend on batch boundaries or on a batch being applied twice, so
-    restarts can neither lose nor double-apply a record.  Every
-    ``COMPACT_EVERY`` batches the change sets are merged into a new base, so
-    that readers never merge more than that many.
+    A batch is reduced to its winning record per dr_no and added as a
+    segment; the current table is the per-dr_no maximum of all segments under
+    the precedence order.  That maximum does not depend on batch boundaries,
+    and a batch takes effect once, so restarts can neither lose nor
+    double-apply a record.
     """
+    table = _current(spark, out_dir)
+
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_export_records(batch).where("is_valid")
-        changes = (export_candidates(parsed.select("file_name", "record_no", "arrived_at", *REPORT_NAMES))
-                   .groupBy("dr_no").agg(F.max("k").alias("k")))
-        _write_epoch(changes, f"{out_dir}/changes", epoch_id)
-        if (epoch_id + 1) % COMPACT_EVERY == 0:
-            _write_base(_candidates(batch.sparkSession, out_dir), out_dir, epoch_id)
-    return _run(landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(sink),
-                checkpoint_dir, available_now)
+        valid = parse_export_records(batch).where("is_valid")
+        table.add(epoch_id, export_candidates(valid.select("file_name", "record_no", "arrived_at", *REPORT_NAMES)))
+    return run_stream(landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(sink),
+                      checkpoint_dir, available_now)
 
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current report table: base and later change sets merged by dr_no."""
-    return merge_current(_candidates(spark, out_dir))
+    """The current report table as of the last batch."""
+    return merge_current(_current(spark, out_dir).read())
 
 
 def compact_current(spark: SparkSession, out_dir: str, target: str) -> None:
@@ -165,8 +134,8 @@ def start_weekly_counts(spark: SparkSession, landing_dir: str, out_dir: str, che
     counts = (valid.select("area", F.date_trunc("week", "date_rptd").cast("date").alias("week_start"), "dr_no")
               .dropDuplicates(["area", "week_start", "dr_no"])
               .groupBy("area", "week_start").agg(F.count(F.lit(1)).alias("n_reports")))
-    return _run(counts.writeStream.outputMode("update")
-                .foreachBatch(lambda b, e: _write_epoch(b, f"{out_dir}/updates", e)), checkpoint_dir, available_now)
+    return run_stream(counts.writeStream.outputMode("update")
+                .foreachBatch(lambda b, e: write_batch(b, f"{out_dir}/updates", e)), checkpoint_dir, available_now)
 
 
 def weekly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -203,8 +172,8 @@ def start_first_records(spark: SparkSession, landing_dir: str, out_dir: str, che
                    F.max("batch_time").alias("latest"))
               .where("r.batch_time = latest")
               .select(*[F.col(f"r.{c}").alias(c) if c != "dr_no" else F.col("dr_no") for c in _FIRST_COLS]))
-    return _run(firsts.writeStream.outputMode("update")
-                .foreachBatch(lambda b, e: _write_epoch(b, f"{out_dir}/first", e)), checkpoint_dir, available_now)
+    return run_stream(firsts.writeStream.outputMode("update")
+                .foreachBatch(lambda b, e: write_batch(b, f"{out_dir}/first", e)), checkpoint_dir, available_now)
 
 
 def first_records(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -234,8 +203,8 @@ def start_watermarked_daily_counts(spark: SparkSession, landing_dir: str, out_di
               .groupBy("area", "report_time")
               .agg(F.count(F.lit(1)).alias("n_reports"))
               .select("area", F.col("report_time").cast("date").alias("report_day"), "n_reports"))
-    return _run(counts.writeStream.outputMode("update")
-                .foreachBatch(lambda b, e: _write_epoch(b, f"{out_dir}/daily", e)), checkpoint_dir, available_now)
+    return run_stream(counts.writeStream.outputMode("update")
+                .foreachBatch(lambda b, e: write_batch(b, f"{out_dir}/daily", e)), checkpoint_dir, available_now)
 
 
 def watermarked_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
