@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from citybeat.functions.dates import leading_date, occurred_at
 from citybeat.session import new_output_dir
-from citybeat.sources.files import csv_scan, csv_sink, parquet_sink
+from citybeat.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink
 from citybeat.plans.common import SQL_OCC_DATE, SQL_RPTD_DATE
-from citybeat.sources.tables import REPORT_COLUMNS, REPORT_NAMES, REPORT_SCHEMA, crime_reports
+from citybeat.sources.tables import REPORT_COLUMNS, REPORT_NAMES, REPORT_SCHEMA, crime_reports, table_path
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,7 @@ def typed_archive_scan(spark: SparkSession, root: str, years: tuple[int, int] =
 
     Only those columns are read, and the areas are filtered in the Parquet reader.
     """
-    reports = crime_reports(spark, root).select(*SCAN_COLUMNS).where(F.col("area").isin(list(areas)))
+    reports = parquet_scan(spark, table_path(root, "crime_reports"), SCAN_COLUMNS, F.col("area").isin(list(areas)))
     return (reports.withColumn("date_occ", leading_date("date_occ"))
             .where(F.year("date_occ").between(*years)))
 

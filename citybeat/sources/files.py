@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 _MODES = {"fail": "FAILFAST", "keep": "PERMISSIVE", "drop": "DROPMALFORMED"}
 CORRUPT_COLUMN = "_corrupt_record"
@@ -54,8 +55,11 @@ def csv_scan(spark: SparkSession, paths: str | Sequence[str], schema: T.StructTy
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Writes CSV files with a header, quoting fields that need it and keeping white space."""
-    df.write.mode(mode).options(**CSV_DIALECT).csv(path)
+    """Writes CSV files with a header, quoting fields that need it and keeping white space.
+
+    NULL and empty texts both become empty fields.
+    """
+    df.write.mode(mode).options(**CSV_DIALECT, emptyValue="").csv(path)
 
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -93,8 +97,6 @@ def csv_to_parquet(spark: SparkSession, datasets: Mapping[str, Mapping], out_roo
     they can with a later ``count()`` that parses fewer columns.  Returns
     ``(dataset, n_rows)``.
     """
-    from pyspark.sql import Observation
-
     results = []
     for name, spec in datasets.items():
         df = csv_scan(spark, spec["paths"], schema=spec.get("schema"), **dict(spec.get("options", {})))

@@ -59,6 +59,21 @@ EXPORT_RECORD_SCHEMA = T.StructType([
 ])
 
 
+def _schema(**columns: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+TABLE_SCHEMAS = {
+    "crime_reports": REPORT_SCHEMA,
+    "export_records": EXPORT_RECORD_SCHEMA,
+    "geo_zip_lookup": _schema(lat=T.DoubleType(), lon=T.DoubleType(), zip_code=T.StringType()),
+    "police_stations": _schema(station_id=T.IntegerType(), division=T.StringType(), address=T.StringType(),
+                               prec=T.IntegerType(), x=T.DoubleType(), y=T.DoubleType()),
+    "zip_income": _schema(zip_code=T.IntegerType(), community=T.StringType(), median_income=T.StringType()),
+    "descent_codes": _schema(code=T.StringType(), description=T.StringType()),
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
