@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citybeat.functions.geo import geodesic, great_circle_m, valid_position
+from citybeat.functions.geo import geodesic, great_circle_m, in_range, valid_position
 
 
 def great_circle_distance(df: DataFrame, origin: tuple[str, str], dest: tuple[str, str],
                           out: str = "distance_m") -> DataFrame:
     """Adds the great-circle metres between two (lat, lon) column pairs; NULL unless both are valid."""
-    ok = valid_position(*origin) & valid_position(*dest)
+    ok = valid_position(*origin) & in_range(*dest)
     return df.withColumn(out, F.when(ok, great_circle_m(origin[0], origin[1], dest[0], dest[1])))
 
 
 def geodesic_distance(df: DataFrame, origin: tuple[str, str], dest: tuple[str, str],
                       out: str = "distance_m") -> DataFrame:
     """Adds WGS-84 geodesic metres and ``<out>_status`` (ok, invalid or not_converged)."""
-    ok = valid_position(*origin) & valid_position(*dest)
+    ok = valid_position(*origin) & in_range(*dest)
     g = F.when(ok, geodesic(origin[0], origin[1], dest[0], dest[1])).otherwise(
         F.struct(F.lit(None).cast("double").alias("distance_m"), F.lit("invalid").alias("status")))
     return (df.withColumn("_g", g).withColumn(out, F.col("_g.distance_m"))

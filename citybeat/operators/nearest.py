@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citybeat.functions.geo import great_circle_m, valid_position, vincenty_inverse
+from citybeat.functions.geo import great_circle_m, in_range, valid_position, vincenty_inverse
 
 MAX_SITES = 2_000
 
@@ -48,7 +48,7 @@ GEODESIC_PRUNE_SLACK_M = 1.0
 def site_array(sites: DataFrame, id_col: str = "station_id", lat_col: str = "y", lon_col: str = "x",
                max_sites: int = MAX_SITES) -> SiteList:
     """All sites with a usable position as one array column, checked for size."""
-    usable = sites.where(valid_position(lat_col, lon_col))
+    usable = sites.where(in_range(lat_col, lon_col))
     n = usable.count()
     if n > max_sites:
         raise ValueError(f"{n} sites exceed the per-task site list bound of {max_sites}; "
@@ -167,7 +167,7 @@ def with_nearest_site_geodesic(points: DataFrame, sites: SiteList, lat: str = "l
 
 
 def _usable_count(sites: DataFrame, lat_col: str, lon_col: str) -> int:
-    return sites.where(valid_position(lat_col, lon_col)).count()
+    return sites.where(in_range(lat_col, lon_col)).count()
 
 
 def add_nearest_site(points: DataFrame, sites: DataFrame, keys: list[str], lat: str = "lat", lon: str = "lon",

@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citybeat.functions.geo import EARTH_RADIUS_M, great_circle_m, valid_position
+from citybeat.functions.geo import EARTH_RADIUS_M, great_circle_m, in_range, valid_position
 from citybeat.session import shared_dir
 
 START_EDGE_M = 2_000.0
@@ -59,7 +59,7 @@ def k_nearest_by_grid(points: DataFrame, keys: list[str], sites: DataFrame, k: i
     only once that whole radius has been probed).
     """
     shared_dir(points.sparkSession)
-    st = sites.where(valid_position(site_lat, site_lon)).select(
+    st = sites.where(in_range(site_lat, site_lon)).select(
         F.col(id_col).alias("_sid"), F.col(site_lat).alias("_slat"), F.col(site_lon).alias("_slon"))
     st = st.select("*", *[c.alias(f"_s{a}") for c, a in zip(_xyz(F.col("_slat"), F.col("_slon")), "xyz")]).checkpoint()
     n_sites = st.count()
@@ -143,7 +143,7 @@ def sites_within_by_grid(points: DataFrame, keys: list[str], sites: DataFrame, r
     each qualifying pair meets exactly once and far pairs never meet.
     """
     edge = 2.0 * radius_m * 1.0001
-    st = sites.where(valid_position(site_lat, site_lon)).select(
+    st = sites.where(in_range(site_lat, site_lon)).select(
         F.col(id_col).alias("id"), F.col(site_lat).alias("_slat"), F.col(site_lon).alias("_slon"))
     st = st.select("*", *[F.floor(c / edge).alias(f"_c{a}") for c, a in zip(_xyz(F.col("_slat"), F.col("_slon")), "xyz")])
     pts = points.select(*keys, F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).where(
