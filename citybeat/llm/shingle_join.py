@@ -274,8 +274,12 @@ def _can_be_similar(size_a, at_a, size_b, at_b):
 
 
 def _hub_pairs(postings: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """For every shingle, one group's lead with the members of all others; and leads with their own members."""
-    rank = F.xxhash64("lead", F.lit(turn)) if turn else F.col("lead")
+    """For every shingle, one group's lead with the members of all others; and leads with their own members.
+
+    A text's rarest shingles are its own, so the group in which a common shingle
+    comes first has changed least and lies in the middle of its near copies.
+    """
+    rank = F.xxhash64("lead", F.lit(turn)) if turn else F.col("at") / F.col("size")
     hubs = postings.groupBy("shingle").agg(F.min(F.struct(rank.alias("rank"), "lead", "size", "at")).alias("hub"))
     pairs = (postings.join(hubs, "shingle").where((F.col("lead") != F.col("hub.lead")) & _can_be_similar("size", "at", "hub.size", "hub.at"))
              .select(F.col("hub.lead").alias("a"), "lead").distinct())
@@ -289,22 +293,29 @@ def _class_pairs(postings: DataFrame, classes: DataFrame) -> DataFrame:
     """All pairs of nodes that first meet at a prefix shingle and are in different classes.
 
     Of two similar sets, the smaller one must have the shingle early enough for a
-    partner of its own size.  Few sets have a widespread shingle that early, and
-    only those look for partners.
+    partner of its own size; few sets have a widespread shingle that early.  Sets of
+    one class and size are compared as a group, by the earliest place of the
+    shingle, and only groups that pass are expanded to their members.
     """
     own_size = F.expr(f"(size - at) * {100 + MIN_SIMILARITY} >= 2 * size * {MIN_SIMILARITY}")
     held = (postings.select("shingle", "at", "lead").join(classes, "lead")
             .select("shingle", "at", "node", "size", "class", own_size.alias("early")))
-    mixed = (held.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.max("early").alias("early"))
-             .where("low < high AND early").select("shingle"))
-    held = stored(held.join(mixed, "shingle"), "mixed-postings")
-    side = lambda name: held.select("shingle", "early", *[F.col(c).alias(f"{c}_{name}") for c in ("class", "node", "size", "at")])
-    a, b = side("a").where("early").drop("early"), side("b").drop("early")
-    meeting = (a.select("shingle", "class_a").distinct().join(b.select("shingle", "class_b").distinct(), "shingle")
-               .where("class_a != class_b"))
-    return (meeting.join(a, ["shingle", "class_a"]).join(b, ["shingle", "class_b"])
-            .where((F.col("size_a") <= F.col("size_b")) & _can_be_similar("size_a", "at_a", "size_b", "at_b"))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+    mixed = (held.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                                         F.min(F.when(F.col("early"), F.col("size"))).alias("least"))
+             .where("low < high AND least IS NOT NULL").select("shingle", "least"))
+    # A set without room for even the smallest partner meets nobody here.
+    room = F.expr(f"(size - at) * {100 + MIN_SIMILARITY} >= (size + least) * {MIN_SIMILARITY}")
+    held = stored(held.join(mixed, "shingle").where(room).drop("least"), "mixed-postings")
+    groups = held.groupBy("shingle", "class", "size").agg(F.min("at").alias("at"), F.max("early").alias("early"))
+    side = lambda df, name: df.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in df.columns if c != "shingle"])
+    a, b = side(groups.where("early").drop("early"), "a"), side(groups.drop("early"), "b")
+    pairs = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("class_a") != F.col("class_b")) & (F.col("size_a") <= F.col("size_b"))
+                   & _can_be_similar("size_a", "at_a", "size_b", "at_b")).drop(b["shingle"])
+    for name in ("a", "b"):
+        keys = ["shingle", f"class_{name}", f"size_{name}"]
+        members = side(held.drop("early"), name)
+        pairs = (pairs.drop(f"at_{name}").join(members, keys).where(_can_be_similar("size_a", "at_a", "size_b", "at_b")))
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
