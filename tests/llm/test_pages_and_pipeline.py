@@ -1,5 +1,7 @@
 """Main text of pages, and the corpus pipeline as a whole."""
 
+import random
+
 import corpus_pipeline
 from citybeat.llm import page_text, page_tree
 
@@ -12,7 +14,7 @@ PAGE = """<!DOCTYPE html><html><head><title>t</title><script>var a = "</p>";</sc
 
 def text(n, fixed=False):
     blocks = [f"Title {n} & more", *["All rights belong to the site"] * fixed, f"First {n} line <{n}> bold", f"one {n}", f"two {n}"]
-    return "\n".join(blocks)
+    return "\n\n".join(blocks)
 
 
 def test_page_texts(spark):
@@ -23,7 +25,7 @@ def test_page_texts(spark):
         spark.createDataFrame(pages, "page_id long, url string, html string, host string")).collect()}
     assert {i: got[i].text for i in range(8)} == {i: text(i) for i in range(8)}
     assert got[20].text == text(20, fixed=True)
-    assert [got[i].text for i in (21, 22, 23, 24)] == ["plain text", "", "", "a c\ne"]
+    assert [got[i].text for i in (21, 22, 23, 24)] == ["plain text", "", "", "a c\n\ne"]
     assert all(r.n_chars == len(r.text) for r in got.values()) and got[0].url == pages[0][1]
 
 
@@ -37,7 +39,7 @@ def test_copies_of_an_article_are_no_template(spark):
     long = [[f"line {k}" if k != i % 12 or i < 4 else f"edited {i}" for k in range(13)] for i in range(10)]
     articles = long + [[f"own {i} {k}" for k in range(4)] for i in range(6)]
     pages = [f"<script>{i}</script><article>" + "".join(f"<p>{t}</p>" for t in a) + "</article>" for i, a in enumerate(articles)]
-    assert extracted(spark, pages) == {i: "\n".join(a) for i, a in enumerate(articles)}
+    assert extracted(spark, pages) == {i: "\n\n".join(a) for i, a in enumerate(articles)}
 
 
 def test_each_layout_has_its_template(spark):
@@ -46,9 +48,9 @@ def test_each_layout_has_its_template(spark):
     reviews = [f"<div class=review><h2>Review {i}</h2><div><p>Rated by readers</p></div><p>opinion {i}</p><p>Printed daily</p></div>"
                .replace("<p>Printed daily</p>", "<p>Printed daily</p>" * (i == 0)) for i in range(6)]
     got = extracted(spark, news + reviews + ["", None])
-    assert [got[i] for i in range(6)] == [f"News {i}\ntext {i}" for i in range(6)]
+    assert [got[i] for i in range(6)] == [f"News {i}\n\ntext {i}" for i in range(6)]
     # The other layout's notice stays where it is part of a text.
-    assert [got[6 + i] for i in range(6)] == [f"Review {i}\nopinion {i}" + "\nPrinted daily" * (i == 0) for i in range(6)]
+    assert [got[6 + i] for i in range(6)] == [f"Review {i}\n\nopinion {i}" + "\n\nPrinted daily" * (i == 0) for i in range(6)]
     assert got[12] == got[13] == ""
 
 
@@ -62,6 +64,37 @@ def test_tree_matching_keeps_order():
     assert sorted(pairs) == [("div", ""), ("html", ""), ("li", "y"), ("p", "3"), ("ul", "")]
 
 
+def test_deep_long_and_unclosed_pages(spark):
+    # Made-up pages: deep nesting, thousands of blocks and markup that never ends.
+    deep = "<div><article>" + "".join(f"<div>in {i}" for i in range(5000)) + "".join(f"</div>out {i}" for i in range(5000)) + "<p>last</article></div>"
+    blocks = [f"in {i}" for i in range(5000)] + [f"out {i}" for i in range(5000)] + ["last"]
+    long = ["<article>" + "".join(f"<p>{n} {i}{' <b>x</b>' * (i % n == 0)}" for i in range(20_000)) for n in (3, 7)]
+    got = extracted(spark, [deep, *long, "<p>text" + "<a " * 50_000, "<p>text" + "<! " * 50_000, "<p>text" + "<a b='" * 50_001])
+    assert got[0] == "\n\n".join(blocks)
+    assert [len(got[i].split("\n\n")) for i in (1, 2)] == [20_000, 20_000]
+    assert [got[i] for i in (3, 4, 5)] == ["text"] * 3
+
+
+def brute_force_weight(a, b):
+    left, right = a.elements(), b.elements()
+    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+    for i, x in enumerate(left):
+        for j, y in enumerate(right):
+            pair = best[i][j] + brute_force_weight(x, y) if x.key == y.key else 0
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], pair)
+    return 1 + best[-1][-1]
+
+
+def test_tree_matching_is_the_largest():
+    r = random.Random(3)
+
+    def page(depth=0):
+        return "".join(f"<{t}>{page(depth + 1) if depth < 3 else ''}</{t}>" for t in r.choices(("div", "span", "b"), k=r.randrange(5)))
+    for _ in range(200):
+        a, b = page_tree.parse(page()), page_tree.parse(page())
+        assert len(page_tree.matched(a, b)) == brute_force_weight(a, b)
+
+
 def test_pipeline(spark, docs, tmp_path):
     root = str(tmp_path)
     docs.write.parquet(f"{root}/documents.parquet")
