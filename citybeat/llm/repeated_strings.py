@@ -109,6 +109,9 @@ def _chunks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
 
 def _chunk(name: str, found: list[tuple], buckets: int) -> pa.RecordBatch:
     doc, anchor, block, start, count, lead = map(np.concatenate, zip(*found))
+    # Anchors are the lowest hashes of their strings, so they are mixed again to spread over all buckets.
+    anchor = (anchor ^ anchor >> np.uint64(32)) * _BASE
+    anchor ^= anchor >> np.uint64(29)
     distinct, times = np.unique(anchor, return_counts=True)
     # Buckets are ranges of the upper half; the lower half is compared.  A chance match is sorted out later.
     edges = np.searchsorted(distinct >> np.uint64(32), [-(-(b << 32) // buckets) for b in range(buckets + 1)])
