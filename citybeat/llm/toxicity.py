@@ -14,10 +14,8 @@ from citybeat.llm.tables import read_table
 
 # One document in five is held out, chosen by its identifier.
 HELD_OUT_OF = 5
-# The network learns from at most this many documents of each label, and from
-# none longer than this.
+# The network learns from at most this many documents of each label.
 LABELLED_ROWS = 1500
-LABELLED_CHARS = 20_000
 
 
 def is_held_out(doc_id: Column, out_of: int = HELD_OUT_OF) -> Column:
@@ -38,7 +36,7 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = LABELLED_ROW
     if sample is None:
         return GatedNetwork().fit([], [], 0.5)
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(sample, "doc_id")
-            .where(F.length("text") <= LABELLED_CHARS).orderBy("doc_id", "text").collect())
+            .orderBy("doc_id", "text").collect())
     base_rate = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     return GatedNetwork().fit([r["text"] for r in rows], [r["toxic"] for r in rows], base_rate)
 
