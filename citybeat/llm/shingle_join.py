@@ -32,7 +32,7 @@ from citybeat.operators.components import connected_components
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 75  # per cent
 CHUNK_SHINGLES = 4_000_000
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
 # Frequencies are kept for this many classes of shingles, whatever the corpus; they only set an order.
 FREQUENCY_BITS = 20
 
