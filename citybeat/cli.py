@@ -36,16 +36,17 @@ if __package__ in (None, ""):
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from citybeat.plans import (approx, archive, calendar_reports, case_links, conversion, current, exports, geo_reports,
-                            geocoding, hotspots, models, near_repeat, new_sites, nightly, profile_reports, quality,
-                            restatement, zips)
+from citybeat.plans import (approx, archive, backtest, calendar_reports, case_links, conversion, current, exports,
+                            geo_reports, geocoding, hotspots, map_windows, misspellings, models, near_repeat, new_sites,
+                            nightly, open_data, outlines, profile_reports, quality, repeat_risk, restatement, zips)
 from citybeat.session import build_session
 from citybeat.sources.files import csv_to_parquet
 from citybeat.sources.tables import crime_reports
 from citybeat.streaming import exports_stream, live
 
 REPORT_MODULES = [calendar_reports, profile_reports, quality, zips, geo_reports, exports, archive, current,
-                  approx, models, near_repeat, restatement, geocoding, hotspots, case_links, new_sites]
+                  approx, models, near_repeat, restatement, geocoding, hotspots, case_links, new_sites,
+                  outlines, misspellings, map_windows, repeat_risk, backtest, open_data]
 
 STREAMS = {
     "ingest": exports_stream.start_ingest,

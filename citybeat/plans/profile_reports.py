@@ -21,12 +21,15 @@ def _age_band(age):
     return expr
 
 
+def with_victim_group(df: DataFrame) -> DataFrame:
+    """Adds the victim's ``sex`` (M, F or other) and ``age_band``."""
+    return (df.withColumn("sex", F.when(F.col("vict_sex").isin("M", "F"), F.col("vict_sex")).otherwise("other"))
+              .withColumn("age_band", _age_band(F.col("vict_age"))))
+
+
 def victim_age_bands(spark: SparkSession, root: str) -> DataFrame:
     """Distinct reports by victim sex (M, F, other) and age band."""
-    df = crime_reports(spark, root).select("dr_no", "vict_sex", "vict_age")
-    df = (df.withColumn("sex", F.when(F.col("vict_sex").isin("M", "F"), F.col("vict_sex")).otherwise("other"))
-            .withColumn("age_band", _age_band(F.col("vict_age"))))
-    return count_reports(df, ["sex", "age_band"])
+    return count_reports(with_victim_group(crime_reports(spark, root)), ["sex", "age_band"])
 
 
 VICTIM_AGE_BANDS_SQL = """
