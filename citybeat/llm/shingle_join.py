@@ -35,6 +35,8 @@ CHUNK_SHINGLES = 4_000_000
 HUB_ROUNDS = 1
 # Frequencies are kept for this many classes of shingles, whatever the corpus; they only set an order.
 FREQUENCY_BITS = 20
+# The table that tells which texts may be near copies has at most this many rows of 64 bits, whatever the corpus.
+FILTER_WORDS = 1 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,7 +71,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     counts = stored(shared_shingles(docs), "shared-shingles")
     suspects = (counts.where("doc_id IS NOT NULL AND n_shingles > 0")
                 .where(F.col("n_shared") * 100 >= F.col("n_shingles") * MIN_SIMILARITY).select("doc_id").distinct())
-    sets = stored(docs.join(suspects, "doc_id", "left_semi").mapInArrow(
+    sets = stored(_mostly_among(docs, suspects).join(suspects, "doc_id", "left_semi").mapInArrow(
         _sets, "doc_id bigint, set_key binary, size int, shingles binary"), "shingle-sets")
     nodes = stored(sets.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("size").alias("size"),
                                                F.first("shingles").alias("shingles")), "distinct-sets")
@@ -79,6 +81,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             .select("doc_id", F.col("n_shingles").cast("bigint"), F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def _mostly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose identifier is in ``ids``, and few others.
+
+    Identifiers set bits in a table of fixed size, which every task gets, so
+    that most other texts need not be shuffled.  The more bits are set, the more
+    rows pass; an exact join follows.
+    """
+    word = F.expr(f"shiftright(xxhash64(doc_id), 6) & {FILTER_WORDS - 1}")
+    bit = F.expr("shiftleft(1L, cast(xxhash64(doc_id) & 63 AS int))")
+    table = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return docs.join(F.broadcast(table), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 # -- which shingles occur in several texts -----------------------------------
 
 def shared_shingles(docs: DataFrame) -> DataFrame:
