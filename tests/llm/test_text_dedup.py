@@ -83,6 +83,15 @@ def test_near_copies_in_a_chain_and_a_crowd(spark):
     assert set(got[i] for i in range(12)) == {0} and set(got[i] for i in range(12, 62)) == {12}
 
 
+def test_texts_left_out_before_the_exchange(spark, monkeypatch):
+    docs = spark.range(500).selectExpr("id AS doc_id", "'some text' AS text")
+    wanted = docs.select("doc_id").where("doc_id % 50 = 0")
+    kept = {r.doc_id for r in shingle_join._mostly_among(docs, wanted).collect()}
+    assert set(range(0, 500, 50)) <= kept and len(kept) < 20
+    monkeypatch.setattr(shingle_join, "FILTER_WORDS", 1)   # a full table lets more through, and loses none
+    assert set(range(0, 500, 50)) <= {r.doc_id for r in shingle_join._mostly_among(docs, wanted).collect()}
+
+
 def test_line_dedup(docs, documents):
     # Equal rows are one document.
     distinct = sorted({(r[0], r[1] or "") for r in documents}, key=lambda r: (r[0] is not None, r[0] or 0))
