@@ -143,3 +143,13 @@ def test_repeat_risk_equals_all_pairs(spark):
         assert ratio == pytest.approx(observed / expected)
     none = repeat_risk.repeat_risk(reports.limit(0)).collect()
     assert len(none) == 20 and {x[2:] for x in none} == {(0, 0.0, None)}
+
+
+def test_backtest_by_hand(spark):
+    # Made-up reports in two cells; one report is repeated, one has no date.
+    a, b = (10.001, 20.001), (11.001, 20.001)
+    rows = [(1, "01/05/2020", *a), (2, "01/06/2020", *a), (3, "01/07/2020", *a), (3, "01/07/2020", *a), (4, "02/01/2020", *b),
+            (5, "01/01/2021", *a), (6, "01/31/2021", *a), (7, "01/02/2021", *b), (8, "03/01/2021", *b), (9, None, *b)]
+    got = backtest.backtest(spark.createDataFrame(rows, "dr_no long, date_occ string, lat double, lon double")).collect()
+    assert sorted(map(tuple, got)) == [(date(2021, 1, 1), 2, 1, 3, 2, 2 / 3), (date(2021, 2, 1), 2, 1, 0, 0, None),
+                                       (date(2021, 3, 1), 2, 1, 1, 0, 0.0)]
