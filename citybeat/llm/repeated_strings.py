@@ -10,10 +10,13 @@ anchor form a block.
    compared by hash, in packed arrays; this leaves most of a corpus out.
 2. Blocks that occur twice as a whole hold nothing else.
 3. Only blocks with an anchor in common but different surroundings are sorted:
-   sampled splitters deal them by the bytes their anchors begin with, and each
-   bucket sorts its suffixes by multikey quicksort, eight bytes at a time, until
-   200 bytes are equal or differ.  Equal anchors always meet in one bucket, so
-   no comparison crosses its boundary.
+   sampled splitters deal them by their anchors, and each bucket is worked off in
+   pieces of bounded size, cut between different anchors.  A piece sorts its
+   suffixes by multikey quicksort, eight bytes at a time, until 200 bytes are
+   equal or differ.  Equal anchors always meet in one piece, so no comparison
+   crosses its boundary.  Where very many blocks share an anchor, their strings
+   are dealt by the 182 bytes or more that strings of nearly the same place have
+   around it.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +42,9 @@ _POSITION = np.uint64((1 << 21) - 1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 CHUNK = 1 << 25
+PIECE = 1 << 24  # bytes of blocks sorted together, unless one anchor has more
+COMMON = 10_000  # an anchor with more different blocks than this is dealt by its surroundings
+BAND = 19  # places of an anchor in its string that are then dealt together
 PLACES = "doc bigint, anchor bigint, block bigint, start bigint, n int, lead int"
 
 
@@ -68,14 +75,14 @@ def _repeated(places: DataFrame, docs: DataFrame) -> DataFrame:
     blocks = stored(places.groupBy("anchor", "block").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "start", "n", "lead")).alias("place")), "distinct-blocks")
     whole = blocks.where("copies > 1").select("anchor", "block", F.lit(0).alias("first"), (F.col("place.n") - 1).alias("last"))
-    mixed = blocks.groupBy("anchor").count().where("count > 1").select("anchor")
+    mixed = blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("alike")).where("alike > 1")
     wanted = (blocks.join(mixed, "anchor").groupBy("place.doc")
-              .agg(F.collect_list(F.struct("anchor", "block", "copies", "place.start", "place.n", "place.lead")).alias("blocks")))
+              .agg(F.collect_list(F.struct("anchor", "block", "alike", "copies", "place.start", "place.n", "place.lead")).alias("blocks")))
     # Blocks known to be repeated as a whole come along for the others to be compared with.
     # (The same columns as in the final join, so that texts are shuffled once for both.)
     partly = (docs.join(wanted, "doc").select("doc_id", "text", "blocks")
-              .mapInArrow(_texts_of_blocks, "leading binary, anchor bigint, block bigint, whole boolean, n int, text binary")
-              .repartitionByRange("leading").mapInArrow(_sorted, "anchor bigint, block bigint, first int, last int"))
+              .mapInArrow(_texts_of_blocks, "shared binary, anchor bigint, block bigint, whole boolean, first int, n int, lead int, text binary")
+              .repartitionByRange("shared").sortWithinPartitions("shared").mapInArrow(_sorted, "anchor bigint, block bigint, first int, last int"))
     return whole.union(partly)
 
 
@@ -186,43 +193,61 @@ def _lowest(values: np.ndarray, n: int) -> np.ndarray:
 # -- sorting -----------------------------------------------------------------
 
 def _texts_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings of each block with the bytes they all share, those around a very common anchor in bands."""
     for batch in batches:
         rows = []
         for text, blocks in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             for b in blocks:
-                own = text[b["start"]:b["start"] + b["n"] + STRING - 1]
-                rows.append((own[b["lead"]:b["lead"] + ANCHOR], b["anchor"], b["block"], b["copies"] > 1, b["n"], own))
-        columns = list(zip(*rows)) or [()] * 6
-        kinds = (pa.binary(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.binary())
+                width, anchor = BAND if b["alike"] > COMMON else SPREAD, b["start"] + b["lead"]
+                for low in range(0, SPREAD, width):
+                    high = min(low + width, SPREAD) - 1  # the anchor's place in these strings
+                    first, last = max(b["lead"] - high, 0), min(b["lead"] - low, b["n"] - 1)
+                    if first <= last:
+                        rows.append((text[anchor - low:anchor - high + STRING], b["anchor"], b["block"], b["copies"] > 1, first,
+                                     last - first + 1, b["lead"] - first, text[b["start"] + first:b["start"] + last + STRING]))
+        columns = list(zip(*rows)) or [()] * 8
+        kinds = (pa.binary(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         names=["leading", "anchor", "block", "whole", "n", "text"])
+                                         names=["shared", "anchor", "block", "whole", "first", "n", "lead", "text"])
 
 
 def _sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of strings in a bucket's blocks that occur in another block too."""
-    batches = list(batches)
-    if not sum(map(len, batches)):
-        return
-    bucket = pa.Table.from_batches(batches)
-    n = bucket["n"].to_numpy().astype(np.int64)
-    texts = bucket["text"].to_pylist()
-    data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
-    begins = np.cumsum([0] + [len(t) for t in texts])[:-1]
-    owner = np.repeat(np.arange(len(n)), n)
-    first = np.cumsum(n) - n
-    starts = np.arange(len(owner)) - first[owner] + begins[owner]
-    again = np.zeros(len(owner), bool)
-    again[repeated_strings(data, starts)] = True
-    again &= ~bucket["whole"].to_numpy()[owner]
-    # A run ends where its block does.
-    parted = owner[1:] != owner[:-1]
-    heads = np.flatnonzero(again & np.append(True, parted | ~again[:-1]))
-    ends = np.flatnonzero(again & np.append(parted | ~again[1:], True))
-    of = owner[heads]
-    yield pa.RecordBatch.from_arrays(
-        [bucket["anchor"].combine_chunks().take(pa.array(of)), bucket["block"].combine_chunks().take(pa.array(of)),
-         pa.array(heads - first[of], pa.int32()), pa.array(ends - first[of], pa.int32())],
-        names=["anchor", "block", "first", "last"])
+    for piece in _pieces(batches):
+        first, n, lead = (piece[name].to_numpy().astype(np.int64) for name in ("first", "n", "lead"))
+        texts = piece["text"].to_pylist()
+        anchors = np.cumsum([0] + [len(t) for t in texts])[:-1] + lead
+        data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
+        del texts
+        again = np.zeros((len(n), SPREAD + 2), bool)  # one column more at both ends closes all runs
+        # Equal strings have their anchor at the same place, so one place is sorted at a time.
+        for place in range(SPREAD):
+            having = np.flatnonzero((lead >= place) & (lead - n < place))
+            twice = having[repeated_strings(data, anchors[having] - place)]
+            again[twice, lead[twice] - place + 1] = True
+        again[piece["whole"].to_numpy()] = False
+        of, heads = np.nonzero(again[:, 1:] & ~again[:, :-1])
+        ends = np.nonzero(again[:, :-1] & ~again[:, 1:])[1] - 1
+        yield pa.RecordBatch.from_arrays(
+            [piece["anchor"].combine_chunks().take(pa.array(of)), piece["block"].combine_chunks().take(pa.array(of)),
+             pa.array(first[of] + heads, pa.int32()), pa.array(first[of] + ends, pa.int32())],
+            names=["anchor", "block", "first", "last"])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A sorted bucket in pieces; rows with the same shared bytes stay together."""
+    held, size = [], 0
+    for batch in batches:
+        if size >= PIECE and len(batch):
+            same = pc.sum(pc.equal(batch["shared"], held[-1]["shared"][-1])).as_py()
+            if same < len(batch):
+                yield pa.Table.from_batches([*held, batch[:same]])
+                held, size, batch = [], 0, batch[same:]
+        if len(batch):
+            held.append(batch)
+            size += batch.nbytes
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def repeated_strings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -231,12 +256,10 @@ def repeated_strings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     Multikey quicksort with eight bytes as one key: each round sorts the strings
     that are still tied by their next key and drops those left alone.
     """
-    keys = np.zeros(len(data) - 7, np.uint64)
-    for i in range(8):
-        keys = keys << np.uint64(8) | data[i:len(data) - 7 + i]
+    keys = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))  # eight bytes from each place on
     tied, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     for depth in range(0, STRING, 8):
-        key = keys[starts[tied] + depth]
+        key = keys[starts[tied] + depth].astype(np.uint64)
         order = np.lexsort((key, group))
         key, group, tied = key[order], group[order], tied[order]
         new = np.append(True, (key[1:] != key[:-1]) | (group[1:] != group[:-1]))[:len(key)]

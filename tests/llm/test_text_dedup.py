@@ -2,8 +2,11 @@
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +133,58 @@ def test_repeated_strings(docs, documents):
     assert rows(repeated_strings.without_repeats(docs)) == brute_strings(documents)
 
 
+def _blocks(n, alike, per_anchor=33, seed=7):
+    """Texts made up for the test: blocks that have one of a few anchors in common and mostly differ around it."""
+    rng = np.random.default_rng(seed)
+    around = [rng.integers(97, 123, 152, np.uint8).tobytes() for _ in range(6)]
+    rows = []
+    for i in range(n):
+        anchor = (b"%04d" % (i // per_anchor)) * 12
+        before, after = around[rng.integers(6)], around[rng.integers(6)][:rng.integers(60, 153)]
+        strings = len(before + anchor + after) - 199
+        rows.append({"doc": i, "text": before + anchor + after, "blocks": [
+            {"anchor": i // per_anchor, "block": i, "alike": alike, "copies": 1, "start": 0, "n": strings, "lead": 152}]})
+    kind = pa.list_(pa.struct([(k, pa.int64()) for k in ("anchor", "block", "alike", "copies", "start", "n", "lead")]))
+    return pa.RecordBatch.from_arrays([pa.array([r["doc"] for r in rows]), pa.array([r["text"] for r in rows]),
+                                       pa.array([r["blocks"] for r in rows], kind)], names=["doc_id", "text", "blocks"])
+
+
+def _bucket(n, alike=2):
+    table = pa.Table.from_batches(repeated_strings._texts_of_blocks(iter([_blocks(n, alike)]))).sort_by("shared")
+    return table.combine_chunks().to_batches(max_chunksize=100)
+
+
+def _found(batches):
+    return {(r["block"], i) for b in repeated_strings._sorted(iter(batches)) for r in b.to_pylist()
+            for i in range(r["first"], r["last"] + 1)}
+
+
+def test_strings_of_blocks_are_found_in_pieces_and_in_bands(monkeypatch):
+    texts = _blocks(300, 2)["text"].to_pylist()
+    places = {}
+    for i, text in enumerate(texts):
+        for at in range(len(text) - 199):
+            places.setdefault(text[at:at + 200], []).append((i, at))
+    want = {place for same in places.values() if len(same) > 1 for place in same}
+    assert _found(_bucket(300)) == want
+    monkeypatch.setattr(repeated_strings, "PIECE", 40_000)
+    assert _found(_bucket(300)) == want
+    assert _found(_bucket(300, alike=repeated_strings.COMMON + 1)) == want
+
+
+def test_memory_of_a_bucket_is_bounded(monkeypatch):
+    monkeypatch.setattr(repeated_strings, "PIECE", 400_000, raising=False)
+    peaks = []
+    for n in (1_500, 7_500):
+        batches = _bucket(n)
+        tracemalloc.start()
+        for _ in repeated_strings._sorted(iter(batches)):
+            pass
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0]
+
+
 @pytest.mark.parametrize("job, columns", [
     (exact_dedup.exact_duplicates, 5), (shingle_join.near_copies, 3), (line_dedup.repeated_lines, 5),
     (repeated_strings.without_repeats, 5)])
