@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citybeat.llm.page_tree import Node, blocks, main_part, matched, outline, parse
@@ -22,8 +22,6 @@ from citybeat.llm.tables import read_table, stored
 # Text at one place is template when it is the same on more than half of the
 # different articles there, and these are at least so many.
 MIN_PAGES = 4
-# Pages that agree on a text are compared at so many of their other places.
-COMPARED = 32
 PAGES = "page_id bigint, url string, html string, host string, layout bigint"
 TEMPLATE = ["host", "layout"]
 
@@ -54,15 +52,24 @@ def template_texts(pages: DataFrame) -> DataFrame:
                         .agg(F.min_by("html", F.xxhash64("html")).alias("reference")), "reference-pages")
     # Copies of one article say nothing about a template, so each different article counts once.
     seen = stored(pages.select(*TEMPLATE, "html").join(references, TEMPLATE).mapInArrow(
-        _aligned, "host string, layout bigint, place int, text bigint, article bigint, compared boolean").distinct(), "aligned-texts")
+        _aligned, "host string, layout bigint, place int, text bigint, article bigint").distinct(), "aligned-texts")
     constant = (_most_common(seen, "place").where((F.col("n") >= MIN_PAGES) & (F.col("most") * 2 > F.col("n")))
                 .select(*TEMPLATE, "place", "text"))
     # Edited copies of one article agree at most places; pages of a template only at few.
-    agreeing = seen.join(constant, [*TEMPLATE, "place", "text"]).select(*TEMPLATE, "article", F.col("place").alias("fixed_at")).distinct()
-    others = seen.where("compared").join(agreeing, [*TEMPLATE, "article"]).where("place != fixed_at")
-    apart = (_most_common(others, "fixed_at", "place").groupBy(*TEMPLATE, "fixed_at")
-             .agg(F.sum(F.col("most") - 1).alias("alike"), F.sum(F.col("n") - 1).alias("n"))
-             .where("alike * 2 <= n").select(*TEMPLATE, F.col("fixed_at").alias("place")))
+    agreeing = stored(seen.join(constant, [*TEMPLATE, "place", "text"])
+                      .select(*TEMPLATE, "article", F.col("place").alias("fixed_at")).distinct(), "agreeing-pages")
+    # Places at which the same pages agree are compared with all others once, by the first of them.
+    same_pages = Window.partitionBy(*TEMPLATE, "digest", "digest_2")
+    fixed = (agreeing.groupBy(*TEMPLATE, "fixed_at")
+             .agg(F.bit_xor(F.xxhash64("article")).alias("digest"), F.bit_xor(F.xxhash64("article", F.lit(2))).alias("digest_2"))
+             .select(*TEMPLATE, "fixed_at", F.min("fixed_at").over(same_pages).alias("first")))
+    firsts = agreeing.join(fixed.where("fixed_at = first"), [*TEMPLATE, "fixed_at"]).select(*TEMPLATE, "article", "first")
+    compared = stored(_most_common(seen.join(firsts, [*TEMPLATE, "article"]), "first", "place")
+                      .select(*TEMPLATE, "first", "place", (F.col("most") - 1).alias("alike"), (F.col("n") - 1).alias("n")), "compared-places")
+    every = compared.groupBy(*TEMPLATE, "first").agg(F.sum("alike").alias("all_alike"), F.sum("n").alias("all_n"),
+                                                     F.count(F.lit(1)).alias("places"))
+    apart = (fixed.withColumnRenamed("fixed_at", "place").join(every, [*TEMPLATE, "first"]).join(compared, [*TEMPLATE, "first", "place"])
+             .where("places > 1 AND (all_alike - alike) * 2 <= all_n - n").select(*TEMPLATE, "place"))
     return (constant.join(apart, [*TEMPLATE, "place"]).groupBy(*TEMPLATE)
             .agg(F.collect_list(F.struct("place", "text")).alias("fixed")).join(references, TEMPLATE)
             .select(*TEMPLATE, "reference", "fixed"))
@@ -107,14 +114,11 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = parse(page)
             at = reference.places(own)
             article = _hash("\n".join(text for part in main_part(own) for _, text in blocks(part)))
-            found = [(at[id(node)], _hash(text)) for node, text in blocks(own) if id(node) in at]
-            # The same places on all pages, as far as they have them.
-            compared = set(sorted({place for place, _ in found}, key=lambda place: _hash(str(place)))[:COMPARED])
-            rows += [(name, layout, place, text, article, place in compared) for place, text in found]
-        columns = zip(*rows) if rows else [()] * 6
-        kinds = (pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_())
+            rows += [(name, layout, at[id(node)], _hash(text), article) for node, text in blocks(own) if id(node) in at]
+        columns = zip(*rows) if rows else [()] * 5
+        kinds = (pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
-                                         names=["host", "layout", "place", "text", "article", "compared"])
+                                         names=["host", "layout", "place", "text", "article"])
 
 
 def _all(tree) -> Iterator:

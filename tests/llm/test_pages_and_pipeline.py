@@ -109,3 +109,15 @@ def test_pipeline(spark, docs, tmp_path):
     # Copies (4, 7, 10, 13), the repeated short texts and everything with the leaked passage are gone.
     assert ids == [1, 25, 28, 31, 37, 43, 46, 49, 52, 55, 58]
     assert ids == sorted(r.doc_id for r in kept.collect() if r.doc_id is not None)
+
+
+def test_edited_copies_are_told_by_all_their_places(spark):
+    # Made up for the test: on each host six versions of one long article, which agree in 42 of 80 paragraphs.
+    rng, pages = random.Random(5), []
+    for host in range(30):
+        kept = set(rng.sample(range(80), 42))
+        for version in range(6):
+            body = "".join(f"<p>Sentence {i} of the story{'' if i in kept else f', version {version}'}.</p>" for i in range(80))
+            pages.append((host * 6 + version, f"http://h{host}.example/{version}", f"<html><body><article>{body}</article></body></html>"))
+    got = page_text.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {len(r.text.split("\n\n")) for r in got} == {80}
