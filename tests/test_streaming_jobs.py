@@ -3,6 +3,7 @@
 import os
 import tempfile
 from datetime import timezone
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -68,3 +69,15 @@ def test_watermarked_daily_counts_never_exceed_batch_counts(spark, odd):
     assert got
     assert len(set(got)) == len(got)
     assert all(0 < n <= full[k] for k, n in got.items())
+
+
+def test_state_is_kept_on_disk(spark, odd):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    _land(spark, odd, f"{work}/landing")
+    jobs = [xs.start_weekly_counts, xs.start_watermarked_daily_counts, partial(xs.start_first_records, firearm_only=True)]
+    for i, start in enumerate(jobs):
+        query = start(spark, f"{work}/landing", f"{work}/out{i}", f"{work}/chk{i}", files_per_batch=100)
+        query.awaitTermination()
+        for state in query.lastProgress["stateOperators"]:
+            assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
