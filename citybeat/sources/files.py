@@ -26,6 +26,7 @@ CSV_DIALECT = {
 }
 _MODES = {"fail": "FAILFAST", "keep": "PERMISSIVE", "drop": "DROPMALFORMED"}
 CORRUPT_COLUMN = "_corrupt_record"
+FILE_ROWS = 200_000  # rows of a written CSV file; with line breaks in texts, one task reads a whole file
 
 
 def csv_scan(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None,
@@ -57,9 +58,10 @@ def csv_scan(spark: SparkSession, paths: str | Sequence[str], schema: T.StructTy
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Writes CSV files with a header, quoting fields that need it and keeping white space.
 
-    NULL and empty texts both become empty fields.
+    NULL and empty texts both become empty fields.  Files hold ``FILE_ROWS``
+    rows at most, so that tasks that read them stay small however large the table is.
     """
-    df.write.mode(mode).options(**CSV_DIALECT, emptyValue="").csv(path)
+    df.write.mode(mode).options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "errorifexists",

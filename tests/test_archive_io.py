@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import types as T
 
 from citybeat.plans import archive as ar
+from citybeat.sources import files
 from citybeat.sources.files import csv_scan, csv_to_parquet, parquet_scan
 
 
@@ -148,3 +149,12 @@ def test_stream_reference_sql_runs(odd):
                 xsql.STREAM_DEDUP_REPORTS_SQL):
         cols, rows = duck_rows(odd, sql)
         assert cols and rows
+
+
+def test_large_tables_become_many_csv_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "FILE_ROWS", 10, raising=False)
+    table = spark.range(25).selectExpr("id", "concat('line\n', id) AS text").coalesce(1)
+    files.csv_sink(table, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    back = csv_scan(spark, str(tmp_path / "csv"), schema=table.schema, multiline=True)
+    assert sorted(back.collect()) == table.collect()
