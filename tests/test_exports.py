@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from citybeat.plans import exports as ex
-from citybeat.sources.exports import EXPECTED_HEADER, header_matches, parse_export_records
+from citybeat.sources.exports import EXPECTED_HEADER, header_matches, parse_export_records, valid_records
 from citybeat.sources.tables import EXPORT_RECORD_SCHEMA, REPORT_NAMES
 
 INT_COLS = {"time_occ", "area", "rpt_dist_no", "crm_cd", "vict_age", "premis_cd", "weapon_used_cd",
@@ -251,3 +251,10 @@ def test_late_files_count_overtaken_ones(spark, tmp_path):
     got = {(r.file_name, r.n_overtaken) for r in ex.late_file_audit(spark, str(tmp_path)).collect()}
     want = {(a[0], n) for a, (week, day) in zip(rows, files) if (n := sum(w > week and d < day for w, d in files))}
     assert got == want and len(want) == 2
+
+
+def test_parsing_stays_small_enough_for_the_jvm_to_compile(spark, capsys):
+    records = spark.createDataFrame([("a.csv", 2, datetime(2024, 1, 1), "1,2")], EXPORT_RECORD_SCHEMA)
+    valid_records(records).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # longer methods are interpreted, not compiled
