@@ -16,43 +16,52 @@ from citybeat.sources.tables import REPORT_NAMES, crime_reports, export_records
 log = logging.getLogger(__name__)
 
 
-def convert_exports(records: DataFrame, out_dir: str) -> DataFrame:
-    """Validates export records and writes the typed table, the quarantine and a per-file report.
+def write_converted(parsed: DataFrame, out_dir: str) -> DataFrame:
+    """Writes the typed table, the quarantine and a per-file report of parsed export records.
 
     Layout under ``out_dir``: ``reports/`` (valid records with file_name,
     record_no and the 27 typed columns, dates as DATE), ``quarantine/``
-    (malformed records with their reason) and ``file_report/``.  The parsed
-    records are persisted so the three writes parse the text once.  Returns
-    the per-file report ``file_name, n_records, n_loaded, n_rejected``.
+    (malformed records with their reason) and ``file_report/``.  The three
+    writes parse the text once if ``parsed`` is persisted.  Returns the
+    per-file report ``file_name, n_records, n_loaded, n_rejected``.
     """
-    parsed = parse_export_records(records).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        loaded = with_typed_dates(parsed.where("is_valid")).select("file_name", "record_no", "arrived_at",
-                                                                   *REPORT_NAMES)
-        loaded.write.mode("errorifexists").parquet(f"{out_dir}/reports")
-        (parsed.where("NOT is_header AND NOT is_valid")
-         .select("file_name", "record_no", "arrived_at", "record", "reason")
-         .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
-        exact, loose = header_matches(F.col("record"))
-        report = parsed.groupBy("file_name").agg(
-            F.count(F.when(~F.col("is_header"), 1)).alias("n_records"),
-            F.count(F.when(F.col("is_valid"), 1)).alias("n_loaded"),
-            F.count(F.when(~F.col("is_header") & ~F.col("is_valid"), 1)).alias("n_rejected"),
-            F.coalesce(F.max(F.when(F.col("is_header"), loose)), F.lit(False)).alias("header_ok"))
-        report.write.mode("errorifexists").parquet(f"{out_dir}/file_report")
-    finally:
-        parsed.unpersist()
-    written = records.sparkSession.read.parquet(f"{out_dir}/file_report")
+    loaded = with_typed_dates(parsed.where("is_valid")).select("file_name", "record_no", "arrived_at",
+                                                               *REPORT_NAMES)
+    loaded.write.mode("errorifexists").parquet(f"{out_dir}/reports")
+    (parsed.where("NOT is_header AND NOT is_valid")
+     .select("file_name", "record_no", "arrived_at", "record", "reason")
+     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
+    exact, loose = header_matches(F.col("record"))
+    report = parsed.groupBy("file_name").agg(
+        F.count(F.when(~F.col("is_header"), 1)).alias("n_records"),
+        F.count(F.when(F.col("is_valid"), 1)).alias("n_loaded"),
+        F.count(F.when(~F.col("is_header") & ~F.col("is_valid"), 1)).alias("n_rejected"),
+        F.coalesce(F.max(F.when(F.col("is_header"), loose)), F.lit(False)).alias("header_ok"))
+    report.write.mode("errorifexists").parquet(f"{out_dir}/file_report")
+    written = parsed.sparkSession.read.parquet(f"{out_dir}/file_report")
     bad_headers = written.where("NOT header_ok").count()
     if bad_headers:
         log.warning("%d export files have a header that does not name the report columns", bad_headers)
     return written.select("file_name", "n_records", "n_loaded", "n_rejected")
 
 
-def export_csv_to_parquet(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Converts every export record into one typed Parquet table; returns counts per file."""
+def convert_exports(records: DataFrame, out_dir: str) -> DataFrame:
+    """Validates export records, parsing them once, and writes them as ``write_converted`` says."""
+    parsed = parse_export_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return write_converted(parsed, out_dir)
+    finally:
+        parsed.unpersist()
+
+
+def export_csv_to_parquet(spark: SparkSession, root: str, out_dir: str | None = None,
+                          parsed: DataFrame | None = None) -> DataFrame:
+    """Converts every export record into one typed Parquet table; returns counts per file.
+
+    ``parsed`` are the parsed export records of ``root``, where the caller holds them already.
+    """
     target = out_dir or new_output_dir(spark, "exports")
-    return convert_exports(export_records(spark, root), target)
+    return convert_exports(export_records(spark, root), target) if parsed is None else write_converted(parsed, target)
 
 
 def export_reject_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from citybeat.plans import calendar_reports, current, exports, exports_sql, geo_reports, zips
 from citybeat.session import new_output_dir
+from citybeat.sources.exports import parse_export_records
+from citybeat.sources.tables import export_records
 
 log = logging.getLogger(__name__)
 
@@ -26,15 +29,19 @@ def nightly_report_run(spark: SparkSession, root: str, out_dir: str | None = Non
     report table, then the four standard reports, each written to its own
     folder under ``out_dir``.  A failing step raises, which fails the run;
     nothing after it is attempted.  Row counts are those of the written
-    outputs.
+    outputs.  Export records are parsed once for the first two steps.
     """
     target = out_dir or new_output_dir(spark, "nightly")
     counts: list[tuple[str, int]] = []
 
-    converted = exports.export_csv_to_parquet(spark, root, out_dir=f"{target}/export_csv_to_parquet")
-    counts.append(("export_csv_to_parquet", converted.count()))
-    merged = current.report_upsert_merge(spark, root, out_dir=f"{target}/report_upsert_merge")
-    counts.append(("report_upsert_merge", merged.count()))
+    parsed = parse_export_records(export_records(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        converted = exports.export_csv_to_parquet(spark, root, f"{target}/export_csv_to_parquet", parsed)
+        counts.append(("export_csv_to_parquet", converted.count()))
+        merged = current.report_upsert_merge(spark, root, f"{target}/report_upsert_merge", parsed)
+        counts.append(("report_upsert_merge", merged.count()))
+    finally:
+        parsed.unpersist()
     for name, job in STANDARD_REPORTS:
         path = f"{target}/{name}"
         job(spark, root).write.mode("errorifexists").parquet(path)
