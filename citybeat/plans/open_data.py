@@ -42,7 +42,8 @@ def open_data_release(spark: SparkSession, root: str, out_dir: str | None = None
     """Writes the release of the archive with all weekly exports applied, as Parquet."""
     target = out_dir or new_output_dir(spark, "open-data")
     merged = new_output_dir(spark, "current-reports")
-    current_reports(spark, root).select("dr_no", "area", "crm_cd", "date_occ", "vict_age", "vict_sex", "vict_descent").write.parquet(merged)
+    wanted = ["dr_no", "area", "crm_cd", "date_occ", "vict_age", "vict_sex", "vict_descent"]
+    current_reports(spark, root, wanted=wanted).drop("source").write.parquet(merged)
     parquet_sink(withhold_rare_details(spark.read.parquet(merged)), target)
     return spark.read.parquet(target)
 
