@@ -258,3 +258,14 @@ def test_parsing_stays_small_enough_for_the_jvm_to_compile(spark, capsys):
     valid_records(records).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000  # longer methods are interpreted, not compiled
+
+
+def test_counting_quotes_looks_up_no_characters(spark, capsys):
+    # ``translate`` looks up every character of a record, which took a third of all parsing time.
+    texts = [_record(area_name='""'), _record(area_name='""""'), _record(area_name='é "'), _record(area_name="é")]
+    records = spark.createDataFrame([("a.csv", i + 2, datetime(2024, 1, 1), text) for i, text in enumerate(texts)], EXPORT_RECORD_SCHEMA)
+    parsed = parse_export_records(records)
+    got = [(r.reason, r.area_name) for r in parsed.orderBy("record_no").collect()]
+    assert got == [(None, None), (None, '"'), ("unbalanced_quote", None), (None, "é")]
+    parsed.explain("codegen")
+    assert "StringTranslate" not in capsys.readouterr().out
